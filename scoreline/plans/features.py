@@ -14,7 +14,7 @@ from scoreline.functions import home_flag
 from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
 from scoreline.operators.history import Lag, TrailingMean
 from scoreline.plans.common import current, materialize
-from scoreline.plans.teams import with_slot_history
+from scoreline.plans.teams import slot_history
 from scoreline.sources import tables
 
 FLAGS = ("international_competition", "club_competition", "unknown_competition")
@@ -46,10 +46,10 @@ def compact_features(spark: SparkSession, folder: str, window: int = 5) -> DataF
     """
     matches = current(spark, folder)
     groups = tables.competition_groups(spark, folder)
-    wide = with_slot_history(matches, [("score", "rolling_score", window), ("conceded", "rolling_conceded", window)])
+    rows = slot_history(reshape.team_level(matches),
+                        [("score", "rolling_score", window), ("conceded", "rolling_conceded", window)])
     median = pooled_median_of(matches)
-    wide = clean.exclude_competitions(wide, groups)
-    rows = reshape.team_level(wide, attributes=("id", "home_away", "score", "rolling_score", "rolling_conceded"))
+    rows = clean.exclude_competitions(rows, groups)
     rows = vocabulary.competition_flags(rows, groups).withColumn("home", home_flag("home_away"))
     rows = impute.with_statistic(rows, median)
     filled = impute.fill_numeric(rows, COMPACT_FEATURES, F.col("_median"))
@@ -98,16 +98,13 @@ def full_features_unfilled(spark: SparkSession, folder: str, history_kind: str =
     groups = tables.competition_groups(spark, folder)
     median = pooled_median_of(matches)
     if history_kind == "slot":
-        wide = with_slot_history(
-            matches,
+        rows = slot_history(
+            reshape.team_level(matches),
             [("score", "prev_score", None), ("conceded", "prev_score_against", None),
              ("result", "prev_result", None), ("score", "rolling_score", 5),
              ("conceded", "rolling_score_against", 5)],
         )
-        wide = clean.exclude_competitions(wide, groups)
-        attrs = ("id", "home_away", "score", "prev_score", "prev_score_against", "prev_result", "rolling_score",
-                 "rolling_score_against")
-        rows = reshape.team_level(wide, attributes=attrs)
+        rows = clean.exclude_competitions(rows, groups)
     elif history_kind == "team":
         rows = derive.with_result(derive.with_points_conceded(reshape.team_level(matches)))
         rows = _team_history_features(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
 from scoreline.operators.history import Lag, TrailingMean
-from scoreline.plans.common import current, team_rows
+from scoreline.plans.common import current, materialize, team_rows
 from scoreline.session import fresh_path
 from scoreline.sources import tables
 
@@ -83,25 +83,31 @@ def team_context_flags(spark: SparkSession, folder: str) -> DataFrame:
                        "unknown_competition")
 
 
-def with_slot_history(matches: DataFrame, features: list[tuple[str, str, int | None]]) -> DataFrame:
-    """Slot-history features on the wide table, for both slots.
+def slot_history(rows: DataFrame, features: list[tuple[str, str, int | None]]) -> DataFrame:
+    """Slot-history features on team rows, with the opponent's copies suffixed ``_opposition``.
 
-    ``features`` lists (source attribute, output attribute, window): window
-    None is the previous value, an integer the trailing mean.  The source
-    ``conceded`` is the other side's score and ``result`` the side's result.
-    Outputs are named ``team_{s}_{output}``.
+    ``rows`` are team rows (``side``, ``id``, ``score``, ``score_opposition``).
+    ``features`` lists (source, output, window): window None is the previous
+    value, an integer the trailing mean.  Sources are ``score``, ``conceded``
+    (the opponent's score) and ``result``.  Both slots are computed by one
+    window keyed by (side, id); a second shuffle by match key pairs the sides.
     """
-    wide = derive.wide_results(matches).withColumns(
-        {"team_1_conceded": F.col("team_2_score"), "team_2_conceded": F.col("team_1_score")}
+    rows = derive.with_result(rows.withColumn("conceded", F.col("score_opposition")))
+    specs = [Lag(src, out) if w is None else TrailingMean(src, w, out) for src, out, w in features]
+    formed = history.add_history(rows, ["side", "id"], specs)
+    return reshape.with_opposition(formed, [out for _, out, _ in features])
+
+
+def with_slot_history(matches: DataFrame, features: list[tuple[str, str, int | None]]) -> DataFrame:
+    """Slot-history features for both slots of each match, named ``team_{s}_{output}``, one row per match."""
+    rows = reshape.team_level(matches)
+    paired = slot_history(rows, features).filter(F.col("side") == 1)
+    outs = [out for _, out, _ in features]
+    return paired.select(
+        "unique_id",
+        *[F.col(o).alias(f"team_1_{o}") for o in outs],
+        *[F.col(o + "_opposition").alias(f"team_2_{o}") for o in outs],
     )
-    for s in (1, 2):
-        specs = []
-        for source, output, window in features:
-            src = f"team_{s}_{source}"
-            out = f"team_{s}_{output}"
-            specs.append(Lag(src, out) if window is None else TrailingMean(src, window, out))
-        wide = history.add_history(wide, [f"team_{s}_id"], specs, tie=())
-    return wide
 
 
 def slot_previous_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,11 +139,16 @@ FORM_TABLE_COLUMNS = ("unique_id", "side", "id", "season", "score", "team_prev_s
 
 
 def form_table(matches: DataFrame) -> DataFrame:
-    """Team form per match and side under both meanings of history; nothing dropped, not imputed."""
+    """Team form per match and side under both meanings of history; nothing dropped, not imputed.
+
+    The team-history pass is written once before the slot-history pass, so
+    the second window reads a narrow table instead of recomputing the first.
+    """
     rows = reshape.team_level(matches).select("unique_id", "side", "id", "season", "score", "match_date")
     rows = history.add_history(
         rows, ["id"], [Lag("score", "team_prev_score"), TrailingMean("score", 5, "team_rolling_5_score")]
     )
+    rows = materialize(rows, "team-history")
     rows = history.add_history(
         rows, ["side", "id"], [Lag("score", "slot_prev_score"), TrailingMean("score", 5, "slot_rolling_5_score")]
     )
