@@ -99,3 +99,14 @@ def test_late_result_impact_matches_full_comparison(spark, sf001):
         diff = (a.isna() != b.isna()) | ((a - b).abs() > 1e-9 * a.abs().clip(lower=1))
         changed = diff if isinstance(changed, int) else (changed | diff)
     assert len(got) == int(changed.sum())
+
+
+def test_csv_round_trip_is_lossless(spark, sf001):
+    from scoreline.sources.csv import read_matches_csv, write_matches_csv
+
+    matches = current(spark, sf001, write=False)
+    path = fresh_path(spark, "csv")
+    write_matches_csv(matches, path)
+    back = read_matches_csv(spark, path).select(*layout.MATCH_COLUMNS)
+    assert back.count() == matches.count()
+    assert back.exceptAll(matches).count() == 0
