@@ -122,7 +122,7 @@ def unmapped_competitions(spark: SparkSession, folder: str) -> DataFrame:
     )
     near = norm.groupBy("_norm").agg(F.min("_listed").alias("near_name"))
     keyed = unknown.withColumn("_norm", F.lower(F.trim(F.col("competition"))))
-    return keyed.join(F.broadcast(near), "_norm", "left").select("competition", "matches", "near_name")
+    return keyed.join(vocabulary.small_side(near), "_norm", "left").select("competition", "matches", "near_name")
 
 
 def competition_profile(spark: SparkSession, folder: str) -> DataFrame:
