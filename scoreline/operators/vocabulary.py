@@ -28,6 +28,18 @@ def with_group(df: DataFrame, groups: DataFrame, name: str = "grp", column: str
     return joined.drop("_vocab_name")
 
 
+def flags_from_group(grp: str, as_type: str = "int") -> dict[str, F.Column]:
+    """The three 0/1 group flags from an already looked-up group column."""
+    g = F.col(grp)
+    intl = g.eqNullSafe(layout.INTERNATIONAL)
+    club = g.eqNullSafe(layout.CLUB)
+    return {
+        "international_competition": intl.cast(as_type),
+        "club_competition": club.cast(as_type),
+        "unknown_competition": (~(intl | club)).cast(as_type),
+    }
+
+
 def competition_flags(
     df: DataFrame,
     groups: DataFrame,
@@ -41,16 +53,7 @@ def competition_flags(
     or unlisted name is unknown.  Exactly one flag is 1 on every row.
     """
     tagged = with_group(df, groups, "_flag_grp", column)
-    grp = F.col("_flag_grp")
-    intl = grp.eqNullSafe(layout.INTERNATIONAL)
-    club = grp.eqNullSafe(layout.CLUB)
-    out = tagged.withColumns(
-        {
-            "international_competition": intl.cast(as_type),
-            "club_competition": club.cast(as_type),
-            "unknown_competition": (~(intl | club)).cast(as_type),
-        }
-    ).drop("_flag_grp")
+    out = tagged.withColumns(flags_from_group("_flag_grp", as_type)).drop("_flag_grp")
     return out.drop(column) if drop_granular else out
 
 

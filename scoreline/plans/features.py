@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoreline import layout
 from scoreline.functions import home_flag
 from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
 from scoreline.operators.history import Lag, TrailingMean
@@ -34,6 +35,13 @@ FULL_FEATURES = ("neutral_site", "season", "home", *FORM_FEATURES,
                  *[f + "_opposition" for f in FORM_FEATURES], *FLAGS, *INDICATORS)
 
 
+def drop_excluded_and_flag(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Remove excluded competitions and add the group flags, from one vocabulary lookup."""
+    tagged = vocabulary.with_group(rows, groups, "_grp")
+    kept = tagged.filter(~F.col("_grp").eqNullSafe(layout.EXCLUDED))
+    return kept.withColumns(vocabulary.flags_from_group("_grp")).drop("_grp")
+
+
 def pooled_median_of(matches: DataFrame) -> DataFrame:
     """One row ``_median``: the exact median of both sides' scores, missing scores skipped."""
     return profile.exact_median(profile.pooled_scores(matches), "score", "_median").select("_median")
@@ -49,8 +57,7 @@ def compact_features(spark: SparkSession, folder: str, window: int = 5) -> DataF
     rows = slot_history(reshape.team_level(matches),
                         [("score", "rolling_score", window), ("conceded", "rolling_conceded", window)])
     median = pooled_median_of(matches)
-    rows = clean.exclude_competitions(rows, groups)
-    rows = vocabulary.competition_flags(rows, groups).withColumn("home", home_flag("home_away"))
+    rows = drop_excluded_and_flag(rows, groups).withColumn("home", home_flag("home_away"))
     rows = impute.with_statistic(rows, median)
     filled = impute.fill_numeric(rows, COMPACT_FEATURES, F.col("_median"))
     return filled.select("unique_id", "side", *COMPACT_FEATURES, "score")
@@ -104,14 +111,12 @@ def full_features_unfilled(spark: SparkSession, folder: str, history_kind: str =
              ("result", "prev_result", None), ("score", "rolling_score", 5),
              ("conceded", "rolling_score_against", 5)],
         )
-        rows = clean.exclude_competitions(rows, groups)
     elif history_kind == "team":
         rows = derive.with_result(derive.with_points_conceded(reshape.team_level(matches)))
         rows = _team_history_features(rows)
-        rows = clean.exclude_competitions(rows, groups)
     else:
         raise ValueError(f"unknown history kind {history_kind!r}")
-    rows = vocabulary.competition_flags(rows, groups).withColumn("home", home_flag("home_away"))
+    rows = drop_excluded_and_flag(rows, groups).withColumn("home", home_flag("home_away"))
     rows = impute.with_statistic(rows, median)
     return rows.select("unique_id", "side", *FULL_UNENCODED, "score", "_median")
 
