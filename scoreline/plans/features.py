@@ -74,7 +74,7 @@ def _team_history_features(rows: DataFrame) -> DataFrame:
     History is taken over one entry per team and match; the second row of a
     self-match then takes the first row's values.
     """
-    self_match = F.col("id").isNotNull() & (F.col("id") == F.col("id_opposition"))
+    self_match = F.col("id").isNotNull() & F.col("id").eqNullSafe(F.col("id_opposition"))
     second_of_self = self_match & (F.col("side") == 2)
     specs = [
         Lag("score", "prev_score"),
@@ -89,7 +89,7 @@ def _team_history_features(rows: DataFrame) -> DataFrame:
     stacked = entries.unionByName(rest, allowMissingColumns=True)
     w = Window.partitionBy("unique_id").orderBy("side")
     side1 = {n: F.first(n).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) for n in names}
-    is_self = F.col("id").isNotNull() & (F.col("id") == F.col("id_opposition"))
+    is_self = self_match
     other = {n: F.when(F.col("side") == 1, F.lead(n).over(w)).otherwise(F.lag(n).over(w)) for n in names}
     out = stacked.withColumns({n + "_opposition": F.when(is_self, side1[n]).otherwise(other[n]) for n in names})
     return out.withColumns({n: F.when(is_self, side1[n]).otherwise(F.col(n)) for n in names})
