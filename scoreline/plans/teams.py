@@ -9,7 +9,7 @@ yields own and ``_opposition`` values without pairing rows again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
@@ -249,3 +249,29 @@ def home_advantage_by_competition(spark: SparkSession, folder: str) -> DataFrame
         F.avg((F.col("_home") > F.col("_away")).cast("double")).alias("home_win_share"),
     )
 
+
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League table per competition and season: played, won, drawn, lost, points for and against, position.
+
+    Current matches without 0-0 results; a team row counts toward the table
+    of its match's competition and season (nulls are their own group).  Only
+    rows with both scores count as played.  Positions rank by wins, then
+    points difference, then points for, then team id; each table is one small
+    window partition (the teams of one competition and season).
+    """
+    rows = derive.with_result(team_rows(current(spark, folder, write=False)))
+    played = rows.filter(F.col("id").isNotNull() & F.col("result").isNotNull())
+    table = played.groupBy("competition", "season", F.col("id").alias("team_id")).agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("result") == "win").alias("won"),
+        F.count_if(F.col("result") == "draw").alias("drawn"),
+        F.count_if(F.col("result") == "loss").alias("lost"),
+        F.sum("score").cast("long").alias("points_for"),
+        F.sum("score_opposition").cast("long").alias("points_against"),
+    )
+    order = Window.partitionBy("competition", "season").orderBy(
+        F.col("won").desc(), (F.col("points_for") - F.col("points_against")).desc(), F.col("points_for").desc(),
+        F.col("team_id").asc(),
+    )
+    return table.withColumn("position", F.row_number().over(order).cast("long"))

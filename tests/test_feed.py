@@ -110,3 +110,15 @@ def test_csv_round_trip_is_lossless(spark, sf001):
     back = read_matches_csv(spark, path).select(*layout.MATCH_COLUMNS)
     assert back.count() == matches.count()
     assert back.exceptAll(matches).count() == 0
+
+
+def test_feed_delivery_lag_against_pandas(spark, sf001):
+    got = feed.feed_delivery_lag(spark, sf001).toPandas().set_index("source_file")
+    judged = feed_source.judged_lines(tables.match_feed(spark, sf001)).toPandas()
+    for name, part in judged.groupby("source_file"):
+        ok = part[part["reason"].isna()]
+        lag = ((ok["scraped_at"] - ok["match_date"]).dt.total_seconds() / 3600.0).dropna()
+        row = got.loc[name]
+        assert row["lines"] == len(part) and row["accepted_lines"] == len(ok) and row["dated_lines"] == len(lag)
+        assert abs(row["lag_hours_median"] - lag.quantile(0.5)) < 1e-6
+        assert abs(row["max_lag_hours"] - lag.max()) < 1e-6

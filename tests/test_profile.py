@@ -81,3 +81,19 @@ def test_reshape_equals_join_composition_and_is_symmetric(spark, sf001):
 def test_dense_position_numbers_without_gaps(spark, sf001):
     out = audits.matches_in_date_order(spark, sf001).toPandas()
     assert sorted(out["position"]) == list(range(1, len(out) + 1))
+
+
+def test_season_standings_against_pandas(spark, sf001):
+    from scoreline.plans import teams
+
+    got = teams.season_standings(spark, sf001).toPandas()
+    rows = teams.match_outcomes(spark, sf001).toPandas()
+    m = current(spark, sf001, write=False).select("unique_id", "competition", "season", "team_1_score",
+                                                  "team_2_score").toPandas()
+    nil = (m["team_1_score"] == 0) & (m["team_2_score"] == 0)
+    rows = rows.merge(m[~nil][["unique_id", "competition", "season"]], on="unique_id")
+    rows = rows[rows["id"].notna() & rows["result"].notna()]
+    assert got["played"].sum() == len(rows)
+    assert got["won"].sum() == (rows["result"] == "win").sum()
+    sizes = got.groupby(["competition", "season"], dropna=False)["position"].agg(["min", "max", "count"])
+    assert (sizes["min"] == 1).all() and (sizes["max"] == sizes["count"]).all()
