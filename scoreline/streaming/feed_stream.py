@@ -16,9 +16,9 @@ Progress is kept in the stream checkpoint.  A batch that is replayed after a
 failure re-applies an idempotent merge and rewrites its own quarantine
 folder, so a restart neither loses nor double-applies a line.
 
-Arrival counts use a streaming aggregation with a watermark on arrival time;
-its state holds running totals per arrival day and competition, and the
-changed totals of each batch replace the stored rows.
+Arrival counts use a streaming aggregation whose state holds running totals
+per arrival day and competition; the changed totals of each batch replace the
+stored rows.  There is no watermark, so no line is ever dropped as late.
 """
 
 from __future__ import annotations
@@ -180,9 +180,10 @@ def arrival_counts_stream(spark: SparkSession, landing: str, result: str, checkp
     lines = feed_files(spark, landing, files_per_batch)
     judged = feed_source.judged_lines(lines).filter(F.col("reason").isNull() & F.col("match_date").isNotNull())
     late_after = F.col("match_date") + F.expr(f"INTERVAL {ON_TIME_DAYS} DAYS")
+    # No watermark: a delivery that lands out of order must still be counted.  The
+    # state is one row per arrival day and competition, so it stays small.
     counted = (
-        judged.withWatermark("scraped_at", "2 days")
-        .groupBy(F.window("scraped_at", "1 day"), "competition")
+        judged.groupBy(F.window("scraped_at", "1 day"), "competition")
         .agg(F.count_if(F.col("scraped_at") <= late_after).alias("on_time"),
              F.count_if(F.col("scraped_at") > late_after).alias("late"))
         .select(utc_date(F.col("window.start")).alias("arrival_date"), "competition", "on_time", "late")

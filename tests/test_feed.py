@@ -122,3 +122,11 @@ def test_feed_delivery_lag_against_pandas(spark, sf001):
         assert row["lines"] == len(part) and row["accepted_lines"] == len(ok) and row["dated_lines"] == len(lag)
         assert abs(row["lag_hours_median"] - lag.quantile(0.5)) < 1e-6
         assert abs(row["max_lag_hours"] - lag.max()) < 1e-6
+
+
+def test_form_table_rerun_replaces(spark, sf001):
+    path = fresh_path(spark, "form-rerun")
+    form = teams.form_table(current(spark, sf001, write=False))
+    teams.write_form_table(form, path)
+    teams.write_form_table(form, path)
+    assert teams.read_form_table(spark, path).count() == form.count()
