@@ -23,7 +23,7 @@ def d(day):
 
 
 def rows(spark):
-    # Team 1: six dated matches (one score missing), a tie on date broken by key,
+    # Invented rows for the test.  Team 1: six dated matches (one score missing), a tie on date broken by key,
     # and an undated match that sorts last.  A row without a team id has no history.
     data = [
         ("m01", 1, 1, d(1), 10), ("m02", 1, 1, d(2), 20), ("m03", 2, 1, d(3), 30),
