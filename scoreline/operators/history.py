@@ -90,9 +90,9 @@ def add_history(
     key: str = layout.KEY,
     tie: Sequence[str] = ("side",),
     split_hot_keys: bool = True,
-    hot_share: float = 0.001,
-    min_hot_rows: int = 200_000,
-    rows_per_chunk: int = 100_000,
+    hot_share: float = 1e-5,
+    min_hot_rows: int = 1_000_000,
+    rows_per_chunk: int = 1_000_000,
 ) -> DataFrame:
     """Append history ``features`` computed over the rows of each ``group`` value.
 
@@ -100,7 +100,9 @@ def add_history(
     slot, ``["side", "id"]`` for its matches in the same slot.  Rows whose
     group has a null get null features.  Keys with more than
     ``max(min_hot_rows, hot_share * total rows)`` rows are split into time
-    chunks of about ``rows_per_chunk`` rows.
+    chunks of about ``rows_per_chunk`` rows.  The defaults keep a task's share
+    of one history near a million narrow rows, and the broadcast list of hot
+    keys at most 100,000 rows.
     """
     group = list(group)
     depth = max(f.depth for f in features)
