@@ -109,6 +109,19 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return stacked.select("_c.column_name", "_c.null_count", "rows")
 
 
+def counts_by_key(rows: DataFrame, key: str, columns: Sequence[str] | None = None,
+                  rows_name: str = "rows") -> DataFrame:
+    """Per non-null key: its row count and the non-missing count of each other column.
+
+    Exposes keys that are not unique (more rows than expected) and gaps in
+    their values; one aggregation with map-side partial counts.
+    """
+    columns = [c for c in (columns or rows.columns) if c != key]
+    return rows.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias(rows_name), *[F.count(c).alias(c) for c in columns]
+    )
+
+
 def approx_quantiles(rows: DataFrame, column: str, probabilities: Sequence[float], rank_error: float) -> DataFrame:
     """Quantiles by a mergeable sketch: each value is an observed one within ``rank_error``.
 

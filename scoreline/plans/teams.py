@@ -175,10 +175,9 @@ def team_form_table(spark: SparkSession, folder: str) -> DataFrame:
 def last_match_keys(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Team rows and filled ids and scores for the ``n`` greatest match keys."""
     rows = team_rows(current(spark, folder, write=False))
-    counts = rows.groupBy("unique_id").agg(
-        F.count(F.lit(1)).alias("team_rows"), F.count("id").alias("ids"), F.count("score").alias("scores")
-    )
-    return counts.orderBy(F.col("unique_id").desc()).limit(n)
+    counts = profile.counts_by_key(rows, "unique_id", ["id", "score"], rows_name="team_rows")
+    top = counts.orderBy(F.col("unique_id").desc()).limit(n)
+    return top.select("unique_id", "team_rows", F.col("id").alias("ids"), F.col("score").alias("scores"))
 
 
 def season_team_summary(spark: SparkSession, folder: str) -> DataFrame:
