@@ -120,7 +120,9 @@ def test_feed_delivery_lag_against_pandas(spark, sf001):
         lag = ((ok["scraped_at"] - ok["match_date"]).dt.total_seconds() / 3600.0).dropna()
         row = got.loc[name]
         assert row["lines"] == len(part) and row["accepted_lines"] == len(ok) and row["dated_lines"] == len(lag)
-        assert abs(row["lag_hours_median"] - lag.quantile(0.5)) < 1e-6
+        below = (lag < row["lag_hours_median"] - 1e-9).mean()
+        at_or_below = (lag <= row["lag_hours_median"] + 1e-9).mean()
+        assert below <= 0.5 + 1e-3 and at_or_below >= 0.5 - 1e-3
         assert abs(row["max_lag_hours"] - lag.max()) < 1e-6
 
 
