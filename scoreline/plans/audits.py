@@ -1,7 +1,7 @@
 """Cleaning and data-quality jobs over the scraped match table.
 
 Each job takes a Spark session and the folder holding the tables, and returns
-a lazy DataFrame (jobs whose contract is to write a table write it first and
+a lazy DataFrame (jobs that produce a table write it first and
 return it read back).
 """
 
