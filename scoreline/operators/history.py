@@ -130,6 +130,17 @@ def add_history(
     return computed.filter(~F.col("_carry")).select(*out_cols)
 
 
+def _common_prefix_length(a: str, b: str) -> Column:
+    """Length of the common prefix of two string columns."""
+    shorter = f"least(length({a}), length({b}))"
+    first_difference = (
+        f"array_position(transform(sequence(1, greatest({shorter}, 1)), "
+        f"i -> substr({a}, i, 1) = substr({b}, i, 1)), false)"
+    )
+    return F.expr(f"CASE WHEN {shorter} = 0 THEN 0 WHEN {first_difference} = 0 THEN {shorter} "
+                  f"ELSE {first_difference} - 1 END")
+
+
 def _with_chunks(
     rows: DataFrame,
     group: list[str],
@@ -139,11 +150,20 @@ def _with_chunks(
     min_hot_rows: int,
     rows_per_chunk: int,
 ) -> DataFrame:
-    """Tag rows with ``_chunk``: 0 for ordinary keys, a time bucket for hot keys."""
-    date = order_cols[0]
+    """Tag rows with ``_chunk``: 0 for ordinary keys, consecutive chunks for hot keys.
+
+    Dated rows of a hot key are cut by kick-off time.  Undated rows come after
+    them in match-key order; they are cut by an order-preserving number read
+    from the key's bytes after the prefix that all of that key's undated match
+    keys share, so a hot key's undated rows are split too.
+    """
+    date, key = order_cols[0], order_cols[1]
     secs = F.unix_seconds(F.col(date))
+    undated_key = F.when(F.col(date).isNull(), F.hex(F.col(key)))
     per_key = rows.filter(present).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi")
+        F.count(F.lit(1)).alias("_rows"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"),
+        F.count(undated_key).alias("_undated"), F.min(undated_key).alias("_kmin"),
+        F.max(undated_key).alias("_kmax"),
     )
     total = per_key.agg(F.sum("_rows").alias("_total"))
     threshold = F.greatest(F.lit(float(min_hot_rows)), F.col("_total") * F.lit(hot_share))
@@ -152,6 +172,11 @@ def _with_chunks(
     hot = (
         per_key.crossJoin(F.broadcast(total))
         .filter(F.col("_rows") > threshold)
+        .withColumn("_skip", _common_prefix_length("_kmin", "_kmax"))
+        .withColumn("_pmin", F.conv(F.rpad(F.expr("substring(_kmin, _skip + 1, 14)"), 14, "0"), 16, 10)
+                    .cast("double"))
+        .withColumn("_pmax", F.conv(F.rpad(F.expr("substring(_kmax, _skip + 1, 14)"), 14, "0"), 16, 10)
+                    .cast("double"))
         .select(
             *group,
             F.col("_lo").alias("_chunk_lo"),
@@ -159,19 +184,29 @@ def _with_chunks(
                 F.lit(1),
                 F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_chunk) / F.col("_rows")),
             ).alias("_chunk_width"),
+            F.col("_skip").alias("_undated_skip"),
+            F.col("_pmin").alias("_undated_lo"),
+            ((F.col("_pmax") - F.col("_pmin") + 1)
+             / F.greatest(F.lit(1.0), F.col("_undated") / F.lit(float(rows_per_chunk)))).alias("_undated_width"),
         )
     )
     joined = rows.join(F.broadcast(hot), group, "left")
+    position = F.conv(
+        F.rpad(F.expr(f"substring(hex({key}), _undated_skip + 1, 14)"), 14, "0"), 16, 10
+    ).cast("double")
+    undated_chunk = F.coalesce(
+        F.floor((position - F.col("_undated_lo")) / F.col("_undated_width")), F.lit(0)
+    ) + F.lit(_NULL_DATE_CHUNK)
     chunk = (
         F.when(F.col("_chunk_width").isNull(), F.lit(0))
-        .when(F.col(date).isNull(), F.lit(_NULL_DATE_CHUNK))
+        .when(F.col(date).isNull(), undated_chunk)
         .otherwise(F.floor((secs - F.col("_chunk_lo")) / F.col("_chunk_width")))
         .cast("long")
     )
     # Rows without a key have no history; spread them instead of pooling them in one task.
     chunk = F.when(present, chunk).otherwise(F.pmod(F.xxhash64(*order_cols), F.lit(1024)))
     out = joined.withColumn("_chunk", chunk).withColumn("_hot", F.col("_chunk_width").isNotNull())
-    return out.drop("_chunk_lo", "_chunk_width").select(*rows.columns, "_chunk", "_hot")
+    return out.select(*rows.columns, "_chunk", "_hot")
 
 
 def _carry_rows(

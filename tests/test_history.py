@@ -90,3 +90,15 @@ def test_plan_has_no_python_and_partitions_by_team(spark, sf001, capsys):
     plan = capsys.readouterr().out
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "hashpartitioning(id" in plan
+
+
+def test_undated_rows_of_hot_keys_are_split_exactly(spark, sf001):
+    from scoreline.plans.common import current, team_rows
+
+    team = team_rows(current(spark, sf001))
+    feats = [Lag("score", "prev"), TrailingMean("score", 3, "r3")]
+    plain = history.add_history(team, ["id"], feats, split_hot_keys=False)
+    # Chunks of two rows cut even the few undated rows of each hot key.
+    split = history.add_history(team, ["id"], feats, min_hot_rows=30, hot_share=0.0, rows_per_chunk=2)
+    cols = ["unique_id", "side", "prev", "r3"]
+    assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
