@@ -9,7 +9,8 @@ Rows without a team id have no history.
 Scale: a plain ``Window.partitionBy(team)`` puts a team's whole history in
 one task, and adaptive execution does not split window partitions.  One side
 may play in a large share of all matches, so keys holding more than a set
-share of the rows are cut into consecutive time chunks.  Each chunk is its own
+share of the rows are cut into consecutive chunks: dated rows by kick-off
+time, undated rows (which come last) by match-key range.  Each chunk is its own
 window partition, and receives as *carry rows* the last few rows before it,
 so every feature is exactly what a single pass over the history would give.
 Ordinary keys keep one chunk.  The list of hot keys has a proven size bound
@@ -99,8 +100,8 @@ def add_history(
     ``group`` names the history key: ``["id"]`` for a team's matches in either
     slot, ``["side", "id"]`` for its matches in the same slot.  Rows whose
     group has a null get null features.  Keys with more than
-    ``max(min_hot_rows, hot_share * total rows)`` rows are split into time
-    chunks of about ``rows_per_chunk`` rows.  The defaults keep a task's share
+    ``max(min_hot_rows, hot_share * total rows)`` rows are split into
+    consecutive chunks of about ``rows_per_chunk`` rows.  The defaults keep a task's share
     of one history near a million narrow rows, and the broadcast list of hot
     keys at most 100,000 rows.
     """
