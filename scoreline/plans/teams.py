@@ -274,3 +274,20 @@ def season_standings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("team_id").asc(),
     )
     return table.withColumn("position", F.row_number().over(order).cast("long"))
+
+
+def opponent_strength_form(spark: SparkSession, folder: str, window: int = 5) -> DataFrame:
+    """Each team row's own five-match form, its opponent's, and the difference.
+
+    Team history over both slots (current matches without 0-0 results), not
+    imputed: a form is missing unless all five previous scores exist.  The
+    opponent's form is that of the other row of the same match, paired by one
+    shuffle on the match key.
+    """
+    rows = team_rows(current(spark, folder))
+    formed = team_form(rows, window, "form")
+    paired = reshape.with_opposition(formed, ["form"])
+    return paired.select(
+        "unique_id", "side", "id", "form", F.col("form_opposition").alias("opponent_form"),
+        (F.col("form") - F.col("form_opposition")).alias("form_difference"),
+    )

@@ -97,3 +97,16 @@ def test_season_standings_against_pandas(spark, sf001):
     assert got["won"].sum() == (rows["result"] == "win").sum()
     sizes = got.groupby(["competition", "season"], dropna=False)["position"].agg(["min", "max", "count"])
     assert (sizes["min"] == 1).all() and (sizes["max"] == sizes["count"]).all()
+
+
+def test_opponent_strength_form_pairs_the_sides(spark, sf001):
+    from scoreline.plans import teams
+
+    got = teams.opponent_strength_form(spark, sf001).toPandas().set_index(["unique_id", "side"])
+    own = teams.team_rolling_mean(spark, sf001).toPandas().set_index(["unique_id", "side"])["rolling_5_score"]
+    assert len(got) == len(own)
+    for (uid, side), row in got.sample(500, random_state=1).iterrows():
+        other = own.get((uid, 3 - side))
+        mine = own[(uid, side)]
+        assert (row["form"] == mine) or (np.isnan(row["form"]) and np.isnan(mine))
+        assert (row["opponent_form"] == other) or (np.isnan(row["opponent_form"]) and np.isnan(other))
