@@ -291,3 +291,19 @@ def opponent_strength_form(spark: SparkSession, folder: str, window: int = 5) ->
         "unique_id", "side", "id", "form", F.col("form_opposition").alias("opponent_form"),
         (F.col("form") - F.col("form_opposition")).alias("form_difference"),
     )
+
+
+def rest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each team's previous match (either slot) and since its opponent's.
+
+    Current matches without 0-0 results; missing when the team has no earlier
+    match, when either kick-off is missing, or the team id is missing.  Tests
+    whether fatigue helps predict scores.
+    """
+    rows = team_rows(current(spark, folder))
+    formed = history.add_history(rows, ["id"], [Lag("match_date", "_previous_kickoff")])
+    gap = (F.unix_seconds("match_date") - F.unix_seconds("_previous_kickoff")) / F.lit(86400.0)
+    rested = formed.withColumn("rest_days", gap)
+    paired = reshape.with_opposition(rested, ["rest_days"])
+    return paired.select("unique_id", "side", "id", "rest_days",
+                         F.col("rest_days_opposition").alias("opponent_rest_days"))

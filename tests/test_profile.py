@@ -110,3 +110,21 @@ def test_opponent_strength_form_pairs_the_sides(spark, sf001):
         mine = own[(uid, side)]
         assert (row["form"] == mine) or (np.isnan(row["form"]) and np.isnan(mine))
         assert (row["opponent_form"] == other) or (np.isnan(row["opponent_form"]) and np.isnan(other))
+
+
+def test_rest_days_against_pandas(spark, sf001):
+    import pandas as pd
+
+    from scoreline.plans import teams
+    from scoreline.plans.common import team_rows
+
+    got = teams.rest_days(spark, sf001).toPandas().set_index(["unique_id", "side"])
+    rows = team_rows(current(spark, sf001, write=False)).select("unique_id", "side", "id", "match_date").toPandas()
+    rows = rows.sort_values(["id", "match_date", "unique_id", "side"], na_position="last")
+    rows["prev"] = rows.groupby("id", dropna=True)["match_date"].shift(1)
+    rows["rest"] = (rows["match_date"] - rows["prev"]).dt.total_seconds() / 86400.0
+    rows.loc[rows["id"].isna(), "rest"] = float("nan")
+    want = rows.set_index(["unique_id", "side"])["rest"]
+    joined = pd.concat([got["rest_days"], want], axis=1, keys=["got", "want"])
+    both_nan = joined["got"].isna() & joined["want"].isna()
+    assert (both_nan | ((joined["got"] - joined["want"]).abs() < 1e-9)).all()
