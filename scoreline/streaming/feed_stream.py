@@ -9,8 +9,9 @@ first), a few files per micro-batch.  Each batch is handled in
   partitioned by a hash bucket of the match key, and only the buckets holding
   the batch's keys are read, merged and replaced (dynamic partition
   overwrite), so a batch costs in proportion to what it touches;
-- optionally, the live team form table is refreshed for the team buckets
-  whose matches changed.
+- optionally, the live team form is refreshed: a team-rows table and the
+  team form table, both partitioned by a hash bucket of the team id, are
+  rewritten only for the buckets of teams whose matches changed.
 
 Progress is kept in the stream checkpoint.  A batch that is replayed after a
 failure re-applies an idempotent merge and rewrites its own quarantine
@@ -94,16 +95,12 @@ def team_rows_of(matches: DataFrame) -> DataFrame:
     return rows.filter(F.col("team_id").isNotNull()).select("team_id", "unique_id", "match_date", "score")
 
 
-def team_form_of(matches: DataFrame, team_buckets: DataFrame | None = None, buckets: int = BUCKETS) -> DataFrame:
-    """Per team: matches, last match date, and the mean of its five latest dated scores.
+def form_from_rows(rows: DataFrame) -> DataFrame:
+    """Per team of ``team_rows_of`` rows: matches, last match date, mean of its five latest dated scores.
 
-    With ``team_buckets`` (column ``team_bucket``), only teams in those buckets
-    are computed; their rows are selected before any shuffle.
+    The five latest rows come from ``row_number() <= 5``, which Spark limits
+    per team before the shuffle, so a team with very many rows is cheap.
     """
-    rows = team_rows_of(matches)
-    if team_buckets is not None:
-        rows = (rows.withColumn("team_bucket", _bucket("team_id", buckets))
-                .join(F.broadcast(team_buckets), "team_bucket", "left_semi").drop("team_bucket"))
     latest = Window.partitionBy("team_id").orderBy(F.col("match_date").desc(), F.col("unique_id").desc())
     last5 = (rows.filter(F.col("match_date").isNotNull())
              .withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") <= 5)
@@ -118,39 +115,60 @@ def team_form_of(matches: DataFrame, team_buckets: DataFrame | None = None, buck
     )
 
 
+def team_form_of(matches: DataFrame) -> DataFrame:
+    """Per team: matches, last match date, and the mean of its five latest dated scores."""
+    return form_from_rows(team_rows_of(matches))
+
+
+def _team_rows_path(paths: StreamPaths) -> str:
+    return f"{paths.team_form}-rows"
+
+
 def _apply_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, buckets: int) -> None:
     spark = batch.sparkSession
     judged = feed_source.judged_lines(batch).persist()
     (judged.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
      .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
     accepted = judged.filter(F.col("reason").isNull()).select("source_file", "line_no", *layout.MATCH_COLUMNS)
+    # At most ``buckets`` bucket numbers: a bounded table, safe to broadcast.
     touched = accepted.select(_bucket(layout.KEY, buckets).alias("bucket")).distinct()
     held_all = spark.read.parquet(paths.matches)
     held = held_all.join(F.broadcast(touched), "bucket", "left_semi").select(*layout.MATCH_COLUMNS)
     merged = merge(held, accepted).withColumn("bucket", _bucket(layout.KEY, buckets)).checkpoint()
     if paths.team_form is not None:
-        changed = merged.select(*layout.MATCH_COLUMNS).subtract(held)
-        old_versions = held.join(changed.select(layout.KEY), layout.KEY, "left_semi")
-        ids = changed.unionByName(old_versions).select(
-            F.explode(F.array("team_1_id", "team_2_id")).alias("team_id"))
-        team_buckets = (ids.filter(F.col("team_id").isNotNull())
-                        .select(_bucket("team_id", buckets).alias("team_bucket")).distinct().checkpoint())
+        # Taken before the match table is replaced: new and old versions of the changed matches.
+        changed = merged.select(*layout.MATCH_COLUMNS).subtract(held).checkpoint()
+        old_versions = held.join(changed.select(layout.KEY), layout.KEY, "left_semi").checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(paths.matches))
     if paths.team_form is not None:
-        _refresh_team_form(spark, paths, team_buckets, buckets)
+        _refresh_team_form(spark, paths, changed, old_versions, buckets)
     judged.unpersist()
 
 
-def _refresh_team_form(spark: SparkSession, paths: StreamPaths, team_buckets: DataFrame, buckets: int) -> None:
-    """Recompute the team form of every team in the touched team buckets from the held table."""
-    if team_buckets.isEmpty():
+def _refresh_team_form(spark: SparkSession, paths: StreamPaths, changed: DataFrame, old_versions: DataFrame,
+                       buckets: int) -> None:
+    """Replace the team rows and team form of the team buckets the changed matches touch.
+
+    Only those buckets of the team-rows table are read (partition pruning) and
+    rewritten, so a batch costs in proportion to the teams it touches.
+    """
+    new_rows = team_rows_of(changed).withColumn("team_bucket", _bucket("team_id", buckets))
+    old_ids = old_versions.select(F.explode(F.array("team_1_id", "team_2_id")).alias("team_id"))
+    touched = (new_rows.select("team_bucket")
+               .unionByName(old_ids.filter(F.col("team_id").isNotNull())
+                            .select(_bucket("team_id", buckets).alias("team_bucket")))
+               .distinct().checkpoint())
+    if touched.isEmpty():
         return
-    held = read_held_table(spark, paths.matches)
-    # At most ``buckets`` bucket numbers: a bounded table, safe to broadcast.
-    fresh = team_form_of(held, team_buckets, buckets).withColumn("team_bucket", _bucket("team_id", buckets))
-    fresh = fresh.checkpoint()
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows_path = _team_rows_path(paths)
+    kept = (spark.read.parquet(rows_path).join(F.broadcast(touched), "team_bucket", "left_semi")
+            .join(changed.select(layout.KEY), layout.KEY, "left_anti"))
+    fresh_rows = kept.unionByName(new_rows.select(*kept.columns)).checkpoint()
+    form = form_from_rows(fresh_rows).withColumn("team_bucket", _bucket("team_id", buckets)).checkpoint()
+    (fresh_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("team_bucket").parquet(rows_path))
+    (form.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("team_bucket").parquet(paths.team_form))
 
 
@@ -164,8 +182,11 @@ def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: in
 
 
 def initial_team_form(matches: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write the team form table of the starting match table."""
-    form = team_form_of(matches).withColumn("team_bucket", _bucket("team_id", buckets))
+    """Write the team rows and team form tables of the starting match table, bucketed by team."""
+    rows = team_rows_of(matches).withColumn("team_bucket", _bucket("team_id", buckets))
+    rows.write.mode("overwrite").partitionBy("team_bucket").parquet(f"{path}-rows")
+    stored = matches.sparkSession.read.parquet(f"{path}-rows")
+    form = form_from_rows(stored).withColumn("team_bucket", _bucket("team_id", buckets))
     form.write.mode("overwrite").partitionBy("team_bucket").parquet(path)
 
 
