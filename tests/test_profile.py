@@ -128,3 +128,12 @@ def test_rest_days_against_pandas(spark, sf001):
     joined = pd.concat([got["rest_days"], want], axis=1, keys=["got", "want"])
     both_nan = joined["got"].isna() & joined["want"].isna()
     assert (both_nan | ((joined["got"] - joined["want"]).abs() < 1e-9)).all()
+
+
+def test_reshape_does_not_shuffle(spark, sf001, capsys):
+    from scoreline.sources import tables
+
+    reshape.team_level(tables.match_results(spark, sf001)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Generate" in plan
+    assert "Join" not in plan.split("\n\n")[0]
