@@ -31,5 +31,5 @@ def components(links: DataFrame, level: int = 0) -> DataFrame:
         .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")).distinct(), "links")
     if left.isEmpty():
         return joined
-    above = components(left, level + 1).withColumnsRenamed({"node": "root", "root": "top"})
+    above = components(left, level + 1).select(F.col("node").alias("root"), F.col("root").alias("top"))
     return joined.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))

@@ -92,7 +92,9 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect the distinct longs of column ``fingerprint`` that are at most three bits apart."""
     own = F.col("fingerprint")
     pairs = F.when(F.bit_count(own) % 2 == 0, F.lit(_LOW_PAIRS)).otherwise(F.lit(_HIGH_PAIRS))
-    variants = fingerprints.select(
+    # A small table makes many variants, so it is dealt out to all tasks first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = fingerprints.repartition(tasks, "fingerprint").select(
         own, F.explode(F.transform(F.concat(F.lit(_SINGLE), pairs), lambda mask: own.bitwiseXOR(mask))).alias("variant"))
     close = F.when(F.bit_count(own.bitwiseXOR(F.col("variant"))) <= 1, own)
     return (
