@@ -32,7 +32,7 @@ NO_MERGE = np.int32(2**31 - 1)
 #: grows almost linearly with the length.
 LONGEST_ROW = 128
 #: Characters of text encoded at once, and of words whose ids a worker remembers.
-AT_ONCE, REMEMBERED = 2_000_000, 8_000_000
+AT_ONCE, REMEMBERED = 1_000_000, 4_000_000
 
 
 #: A space between other white space, whose piece depends on what surrounds it.
@@ -51,6 +51,11 @@ def _words(text: str) -> list[str | tuple[str]]:
     return [(words[0],), *words[1:]]
 
 
+def _plain(word: str | tuple[str]) -> bool:
+    """Whether the word is of letters alone, with its space: one piece, as most words are."""
+    return isinstance(word, str) and word.isalpha()
+
+
 def _grouped(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     group, size = [], 0
     for text in texts:
@@ -130,7 +135,8 @@ class Vocabulary:
                 self.held = 0
             new = list(set().union(*words).difference(self.known))
             self.held += sum(map(len, new)) + len(new)
-            pieces = [self.split(word[0] if isinstance(word, tuple) else " " + word) for word in new]
+            pieces = [[" " + word] if _plain(word) else self.split(word[0] if isinstance(word, tuple) else " " + word)
+                      for word in new]
             distinct = list(set().union(*pieces))
             ids = dict(zip(distinct, self.encode_pieces([piece.encode() for piece in distinct])))
             self.known.update((word, b"".join(map(ids.__getitem__, own))) for word, own in zip(new, pieces))
@@ -235,7 +241,8 @@ class Tokenizer:
     """Column functions for one vocabulary, which is read once and sent to every executor."""
 
     def __init__(self, spark: SparkSession, path: str):
-        shared = spark.sparkContext.broadcast(Vocabulary(read_ranks(path)))
+        vocabulary = Vocabulary(read_ranks(path))
+        shared, tokens = map(spark.sparkContext.broadcast, (vocabulary, vocabulary.tokens))
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
@@ -243,8 +250,9 @@ class Tokenizer:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for rows in batches:
-                yield pa.array([shared.value.decode(ids.as_py()) if ids.is_valid else None for ids in rows],
-                               pa.binary())
+                ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy().tolist()
+                yield pa.array([b"".join(map(tokens.value.__getitem__, ids[start:end].tolist())) if there else None
+                                for start, end, there in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.binary())
 
         self._encode, self._decode = F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "binary")
 

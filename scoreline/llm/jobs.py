@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.llm import byte_bpe, language_id, simhash
+from scoreline.llm import byte_bpe, decontamination, language_id, private_data, secret_scan, simhash
+from scoreline.plans.common import materialize
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and group those that are nearly equal."""
     return simhash.near_duplicate_report(documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan every distinct text for secrets into a new ledger, and list the findings of every document."""
+    rows = documents(spark, folder)
+    return secret_scan.secret_report(rows, materialize(secret_scan.scan(rows), "secret-ledger"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by made-up values of the same kind."""
+    return private_data.pseudonymize(documents(spark, folder).select("doc_id", "text"), key="corpus")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text."""
+    return decontamination.contamination_report(
+        documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -104,6 +104,13 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     )
 
 
+def _rooted(rows: DataFrame) -> DataFrame:
+    """``fingerprint, first, root`` for the distinct fingerprints of ``key, fingerprint``; ``first`` is their least key."""
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("first")), "fingerprints")
+    roots = components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
                           words: int = SHINGLE_WORDS) -> DataFrame:
     """Each document's ``key``, its fingerprint as a long, and ``component_id``.
@@ -111,13 +118,28 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     That is the smallest key among all documents linked to it directly or
     through others, itself included; missing keys don't count.
     """
-    rows = materialize(documents.select(F.col(key), fingerprint(F.col(text), words).alias("fingerprint")), "simhash")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprints")
-    roots = components(near_links(distinct)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    rows = materialize(documents.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("fingerprint")),
+                       "simhash")
+    rooted = _rooted(rows)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return rows.join(classes, "fingerprint").select(key, "fingerprint", "component_id")
+    return rows.join(classes, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                      words: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest key, a missing key last."""
+    own = fingerprint(F.col(text), words)
+    rows = materialize(documents.select(F.col(key).alias("key"), own.alias("fingerprint")), "simhash")
+    best = F.min(F.struct(F.col("first").isNull().alias("missing"), "first", "fingerprint"))
+    kept = _rooted(rows).groupBy("root").agg(best.alias("kept")).select(
+        F.col("kept.first").alias("kept_key"), F.col("kept.fingerprint").alias("kept_fingerprint"))
+    marked = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), own.alias("fingerprint"))
+    return (
+        marked.join(kept, F.col("key").eqNullSafe(F.col("kept_key"))
+                    & (F.col("fingerprint") == F.col("kept_fingerprint")), "left_semi")
+        .dropDuplicates(["key", "fingerprint"]).select("row.*")
+    )
 
 
 def near_duplicate_report(documents: DataFrame) -> DataFrame:
