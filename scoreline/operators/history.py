@@ -6,15 +6,12 @@ previous value (``Lag``) and the mean of exactly the previous ``n`` values
 (``TrailingMean``), which is missing unless all ``n`` rows exist with values.
 Rows without a team id have no history.
 
-Scale: a plain ``Window.partitionBy(team)`` puts a team's whole history in
-one task, and adaptive execution does not split window partitions.  One side
-may play in a large share of all matches, so keys holding more than a set
-share of the rows are cut into consecutive chunks: dated rows by kick-off
-time, undated rows (which come last) by match-key range.  Each chunk is its own
-window partition, and receives as *carry rows* the last few rows before it,
-so every feature is exactly what a single pass over the history would give.
-Ordinary keys keep one chunk.  The list of hot keys has a proven size bound
-(at most ``1 / hot_share`` rows), so it is broadcast.
+Scale: one side may play in a large share of all matches, and a window over
+its whole history would be a single task.  So all rows are numbered in the
+order of team and kick-off, and cut into chunks of equal length by that
+number.  The last rows of a chunk, as many as the longest feature looks back,
+are copied into the next one, and each window covers one team in one chunk.
+Every feature is what a single pass over the history would give.
 """
 
 from __future__ import annotations
@@ -26,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline import layout
+from scoreline.operators.profile import dense_position
 
-# Rows with a null date sort after every dated row of the team.
-_NULL_DATE_CHUNK = 2**62
+#: Rows of all teams together in a chunk, so the most that one window covers.
+CHUNK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -78,10 +76,6 @@ def history_order(date: str = layout.DATE, key: str = layout.KEY, tie: Sequence[
     return [F.col(date).asc_nulls_last(), F.col(key).asc(), *[F.col(t).asc() for t in tie]]
 
 
-def _descending(order_cols: Sequence[str], date: str) -> list[Column]:
-    return [F.col(c).desc_nulls_first() if c == date else F.col(c).desc() for c in order_cols]
-
-
 def add_history(
     rows: DataFrame,
     group: Sequence[str],
@@ -90,152 +84,23 @@ def add_history(
     date: str = layout.DATE,
     key: str = layout.KEY,
     tie: Sequence[str] = ("side",),
-    split_hot_keys: bool = True,
-    hot_share: float = 1e-5,
-    min_hot_rows: int = 1_000_000,
-    rows_per_chunk: int = 1_000_000,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Append history ``features`` computed over the rows of each ``group`` value.
 
     ``group`` names the history key: ``["id"]`` for a team's matches in either
     slot, ``["side", "id"]`` for its matches in the same slot.  Rows whose
-    group has a null get null features.  Keys with more than
-    ``max(min_hot_rows, hot_share * total rows)`` rows are split into
-    consecutive chunks of about ``rows_per_chunk`` rows.  The defaults keep a task's share
-    of one history near a million narrow rows, and the broadcast list of hot
-    keys at most 100,000 rows.
+    group has a null get null features.
     """
-    group = list(group)
     depth = max(f.depth for f in features)
-    order_cols = [date, key, *tie]
-    value_cols = sorted({f.column for f in features})
+    order = [*(F.col(g).asc() for g in group), *history_order(date, key, tie)]
+    numbered = dense_position(rows, order, "_position")
+    chunk_of = lambda position: F.floor((position - 1) / chunk_rows)
+    own, last = chunk_of(F.col("_position")), chunk_of(F.col("_position") + depth)
+    placed = numbered.withColumn("_chunk", F.explode(F.sequence(own, last)))
+    w = Window.partitionBy(*group, "_chunk").orderBy("_position")
     present = F.lit(True)
     for g in group:
         present = present & F.col(g).isNotNull()
-
-    tagged = rows.withColumn("_chunk", F.lit(0).cast("long"))
-    if split_hot_keys:
-        tagged = _with_chunks(rows, group, present, order_cols, hot_share, min_hot_rows, rows_per_chunk)
-
-    partition = [*group, "_chunk"]
-    w = Window.partitionBy(*partition).orderBy(*history_order(date, key, tie))
-    if split_hot_keys:
-        carry = _carry_rows(tagged, group, order_cols, value_cols, depth, date)
-        body = tagged.withColumn("_carry", F.lit(False))
-        stacked = body.unionByName(carry.withColumn("_carry", F.lit(True)), allowMissingColumns=True)
-    else:
-        stacked = tagged.withColumn("_carry", F.lit(False))
-
-    computed = stacked.withColumns({f.name: F.when(present, f.expr(w)) for f in features})
-    out_cols = [*rows.columns, *[f.name for f in features]]
-    return computed.filter(~F.col("_carry")).select(*out_cols)
-
-
-def _common_prefix_length(a: str, b: str) -> Column:
-    """Length of the common prefix of two string columns."""
-    shorter = f"least(length({a}), length({b}))"
-    first_difference = (
-        f"array_position(transform(sequence(1, greatest({shorter}, 1)), "
-        f"i -> substr({a}, i, 1) = substr({b}, i, 1)), false)"
-    )
-    return F.expr(f"CASE WHEN {shorter} = 0 THEN 0 WHEN {first_difference} = 0 THEN {shorter} "
-                  f"ELSE {first_difference} - 1 END")
-
-
-def _with_chunks(
-    rows: DataFrame,
-    group: list[str],
-    present: Column,
-    order_cols: list[str],
-    hot_share: float,
-    min_hot_rows: int,
-    rows_per_chunk: int,
-) -> DataFrame:
-    """Tag rows with ``_chunk``: 0 for ordinary keys, consecutive chunks for hot keys.
-
-    Dated rows of a hot key are cut by kick-off time.  Undated rows come after
-    them in match-key order; they are cut by an order-preserving number read
-    from the key's bytes after the prefix that all of that key's undated match
-    keys share, so a hot key's undated rows are split too.
-    """
-    date, key = order_cols[0], order_cols[1]
-    secs = F.unix_seconds(F.col(date))
-    undated_key = F.when(F.col(date).isNull(), F.hex(F.col(key)))
-    per_key = rows.filter(present).groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(secs).alias("_lo"), F.max(secs).alias("_hi"),
-        F.count(undated_key).alias("_undated"), F.min(undated_key).alias("_kmin"),
-        F.max(undated_key).alias("_kmax"),
-    )
-    total = per_key.agg(F.sum("_rows").alias("_total"))
-    threshold = F.greatest(F.lit(float(min_hot_rows)), F.col("_total") * F.lit(hot_share))
-    # Each hot key holds more than hot_share of all rows, so there are at most
-    # 1 / hot_share of them: a bounded table, safe to broadcast.
-    hot = (
-        per_key.crossJoin(F.broadcast(total))
-        .filter(F.col("_rows") > threshold)
-        .withColumn("_skip", _common_prefix_length("_kmin", "_kmax"))
-        .withColumn("_pmin", F.conv(F.rpad(F.expr("substring(_kmin, _skip + 1, 14)"), 14, "0"), 16, 10)
-                    .cast("double"))
-        .withColumn("_pmax", F.conv(F.rpad(F.expr("substring(_kmax, _skip + 1, 14)"), 14, "0"), 16, 10)
-                    .cast("double"))
-        .select(
-            *group,
-            F.col("_lo").alias("_chunk_lo"),
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_chunk) / F.col("_rows")),
-            ).alias("_chunk_width"),
-            F.col("_skip").alias("_undated_skip"),
-            F.col("_pmin").alias("_undated_lo"),
-            ((F.col("_pmax") - F.col("_pmin") + 1)
-             / F.greatest(F.lit(1.0), F.col("_undated") / F.lit(float(rows_per_chunk)))).alias("_undated_width"),
-        )
-    )
-    joined = rows.join(F.broadcast(hot), group, "left")
-    position = F.conv(
-        F.rpad(F.expr(f"substring(hex({key}), _undated_skip + 1, 14)"), 14, "0"), 16, 10
-    ).cast("double")
-    undated_chunk = F.coalesce(
-        F.floor((position - F.col("_undated_lo")) / F.col("_undated_width")), F.lit(0)
-    ) + F.lit(_NULL_DATE_CHUNK)
-    chunk = (
-        F.when(F.col("_chunk_width").isNull(), F.lit(0))
-        .when(F.col(date).isNull(), undated_chunk)
-        .otherwise(F.floor((secs - F.col("_chunk_lo")) / F.col("_chunk_width")))
-        .cast("long")
-    )
-    # Rows without a key have no history; spread them instead of pooling them in one task.
-    chunk = F.when(present, chunk).otherwise(F.pmod(F.xxhash64(*order_cols), F.lit(1024)))
-    out = joined.withColumn("_chunk", chunk).withColumn("_hot", F.col("_chunk_width").isNotNull())
-    return out.select(*rows.columns, "_chunk", "_hot")
-
-
-def _carry_rows(
-    tagged: DataFrame,
-    group: list[str],
-    order_cols: list[str],
-    value_cols: list[str],
-    depth: int,
-    date: str,
-) -> DataFrame:
-    """For every chunk of a hot key after the first, the ``depth`` rows preceding it.
-
-    The last ``depth`` rows of each chunk (its tail) hold every row that can
-    precede a later chunk within ``depth`` steps, so the carry of a chunk is
-    the last ``depth`` tail rows before it.  Tails are small (``depth`` rows
-    per chunk), so the per-key window over them is cheap even for a hot key.
-    """
-    needed = [c for c in dict.fromkeys([*order_cols, *value_cols]) if c not in group]
-    hot = tagged.filter(F.col("_hot"))
-    tail_w = Window.partitionBy(*group, "_chunk").orderBy(*_descending(order_cols, date))
-    tails = hot.withColumn("_from_end", F.row_number().over(tail_w)).filter(F.col("_from_end") <= depth)
-    key_w = Window.partitionBy(*group).orderBy(*history_order(date, order_cols[1], order_cols[2:]))
-    runs = tails.select(
-        *group,
-        "_chunk",
-        "_from_end",
-        F.collect_list(F.struct(*needed)).over(key_w.rowsBetween(-(depth - 1), 0)).alias("_run"),
-        F.lead("_chunk").over(key_w).alias("_next_chunk"),
-    )
-    ends = runs.filter((F.col("_from_end") == 1) & F.col("_next_chunk").isNotNull())
-    return ends.select(*group, F.col("_next_chunk").alias("_chunk"), F.inline("_run"))
+    computed = placed.withColumns({f.name: F.when(present, f.expr(w)) for f in features})
+    return computed.filter(F.col("_chunk") == own).select(*rows.columns, *(f.name for f in features))

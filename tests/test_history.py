@@ -1,13 +1,15 @@
-"""History windows: hand-built histories, and the hot-key split against a plain window."""
+"""History windows: hand-built histories, and chunks of any length against one window per team."""
 
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline.operators import history
 from scoreline.operators.history import Lag, TrailingMean
+from scoreline.plans.common import current, team_rows
 
 SCHEMA = T.StructType([
     T.StructField("unique_id", T.StringType()),
@@ -34,9 +36,10 @@ def rows(spark):
     return spark.createDataFrame(data, SCHEMA)
 
 
-def test_lag_and_trailing_mean_follow_kickoff_order(spark):
+@pytest.mark.parametrize("chunk_rows", [1, 2, 4, 1000])
+def test_lag_and_trailing_mean_follow_kickoff_order(spark, chunk_rows):
     out = history.add_history(rows(spark), ["id"], [Lag("score", "prev"), TrailingMean("score", 3, "r3")],
-                              split_hot_keys=False)
+                              chunk_rows=chunk_rows)
     got = {r["unique_id"]: (r["prev"], r["r3"]) for r in out.collect()}
     assert got["m01"] == (None, None)
     assert got["m02"] == (10, None)
@@ -49,32 +52,19 @@ def test_lag_and_trailing_mean_follow_kickoff_order(spark):
     assert got["m10"] == (None, None)
 
 
-def test_hot_key_split_equals_single_window(spark, sf001):
-    from scoreline.plans.common import current, team_rows
-
-    team = team_rows(current(spark, sf001))
+@pytest.mark.parametrize("group", [["id"], ["side", "id"]])
+def test_chunks_equal_one_window_per_team(spark, sf0001, group):
+    team = team_rows(current(spark, sf0001)).select("unique_id", "side", "id", "match_date", "score")
     feats = [Lag("score", "prev"), TrailingMean("score", 5, "r5"), TrailingMean("score", 10, "r10")]
-    plain = history.add_history(team, ["id"], feats, split_hot_keys=False)
-    split = history.add_history(team, ["id"], feats, min_hot_rows=20, hot_share=0.0, rows_per_chunk=15)
-    cols = ["unique_id", "side", "prev", "r5", "r10"]
-    assert plain.count() == split.count()
-    assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
-
-
-def test_hot_key_split_with_slot_key(spark, sf001):
-    from scoreline.plans.common import current, team_rows
-
-    team = team_rows(current(spark, sf001), drop_nil_draws=False)
-    feats = [Lag("score", "prev"), TrailingMean("score", 5, "r5")]
-    plain = history.add_history(team, ["side", "id"], feats, split_hot_keys=False)
-    split = history.add_history(team, ["side", "id"], feats, min_hot_rows=10, hot_share=0.0, rows_per_chunk=7)
-    cols = ["unique_id", "side", "prev", "r5"]
-    assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
+    whole = Window.partitionBy(*group).orderBy(*history.history_order())
+    plain = team.withColumns({f.name: F.when(F.col("id").isNotNull(), f.expr(whole)) for f in feats})
+    for chunk_rows in (7, 400):
+        chunked = history.add_history(team, group, feats, chunk_rows=chunk_rows)
+        assert plain.count() == chunked.count()
+        assert plain.exceptAll(chunked).count() == 0
 
 
 def test_history_does_not_depend_on_partitioning(spark, sf001):
-    from scoreline.plans.common import current, team_rows
-
     team = team_rows(current(spark, sf001))
     feats = [TrailingMean("score", 5, "r5")]
     a = history.add_history(team, ["id"], feats).select("unique_id", "side", "r5")
@@ -83,22 +73,9 @@ def test_history_does_not_depend_on_partitioning(spark, sf001):
 
 
 def test_plan_has_no_python_and_partitions_by_team(spark, sf001, capsys):
-    from scoreline.plans.common import current, team_rows
-
     team = team_rows(current(spark, sf001, write=False))
     history.add_history(team, ["id"], [Lag("score", "prev")]).explain("formatted")
     plan = capsys.readouterr().out
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "hashpartitioning(id" in plan
-
-
-def test_undated_rows_of_hot_keys_are_split_exactly(spark, sf001):
-    from scoreline.plans.common import current, team_rows
-
-    team = team_rows(current(spark, sf001))
-    feats = [Lag("score", "prev"), TrailingMean("score", 3, "r3")]
-    plain = history.add_history(team, ["id"], feats, split_hot_keys=False)
-    # Chunks of two rows cut even the few undated rows of each hot key.
-    split = history.add_history(team, ["id"], feats, min_hot_rows=30, hot_share=0.0, rows_per_chunk=2)
-    cols = ["unique_id", "side", "prev", "r3"]
-    assert plain.select(*cols).exceptAll(split.select(*cols)).count() == 0
+    assert plan.count("Scan ") <= 4 and "CartesianProduct" not in plan
