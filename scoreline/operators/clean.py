@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline import layout
+from scoreline.functions import member
 from scoreline.operators.vocabulary import with_group
 
 
@@ -42,8 +45,13 @@ def exclude_competitions(df: DataFrame, groups: DataFrame, excluded_group: str =
     """Remove matches whose competition is exactly a name of the excluded group.
 
     Rows without a competition, and case or space variants of excluded names,
-    are kept.  The vocabulary lookup is a broadcast join of a size-checked
-    table, so the match table is not shuffled.
+    are kept.
     """
     tagged = with_group(df, groups, "_grp")
     return tagged.filter(~F.col("_grp").eqNullSafe(excluded_group)).drop("_grp")
+
+
+def exclude_listed(df: DataFrame, names: Iterable[str | None]) -> DataFrame:
+    """Remove matches whose competition is exactly one of ``names``; rows without a competition stay."""
+    listed = sorted({name for name in names if name is not None})
+    return df.filter(~member("competition", listed)) if listed else df

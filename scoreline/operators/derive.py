@@ -26,13 +26,3 @@ def with_home(rows: DataFrame, home_away: str = "home_away", name: str = "home")
 def fill_indoor(rows: DataFrame, column: str = "indoor") -> DataFrame:
     """Missing ``indoor`` reads as false."""
     return rows.withColumn(column, F.coalesce(F.col(column), F.lit(False)))
-
-
-def wide_results(matches: DataFrame) -> DataFrame:
-    """``team_1_result`` and ``team_2_result`` on the wide match table."""
-    return matches.withColumns(
-        {
-            "team_1_result": result_label("team_1_score", "team_2_score"),
-            "team_2_result": result_label("team_2_score", "team_1_score"),
-        }
-    )

@@ -34,14 +34,11 @@ def one_hot(rows: DataFrame, column: str, levels: Sequence[str], drop_source: bo
     return out.drop(column) if drop_source else out
 
 
-def observed_levels(rows: DataFrame, column: str, cap: int = 1000) -> list[str]:
+def observed_levels(rows: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of a categorical column, ascending in byte order.
 
-    The distinct values are aggregated on the cluster; only the level list,
-    capped at ``cap``, reaches the driver.
+    For columns with few values by their nature, such as results: each value
+    becomes a column.  For others, pass the levels to ``one_hot`` yourself.
     """
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct().limit(cap + 1).collect()
-    levels = sorted((r[0] for r in values), key=lambda s: s.encode("utf-8"))
-    if len(levels) > cap:
-        raise ValueError(f"{column} has more than {cap} levels; give the levels explicitly")
-    return levels
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct().collect()
+    return sorted((r[0] for r in values), key=lambda s: s.encode("utf-8"))

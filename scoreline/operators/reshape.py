@@ -1,11 +1,4 @@
-"""Reshaping the wide match table into team rows and back.
-
-``team_level`` is the workhorse: one ``Generate`` (``inline`` of a two-element
-array), no join and no shuffle.  The join-based steps below it
-(``side_projection``, ``opponent_join``, ``union_sides``, ``context_join``)
-express the same reshape for sides that arrive as separate tables; composed,
-they must agree with ``team_level``.
-"""
+"""Reshaping the wide match table into team rows, without a join or shuffle."""
 
 from __future__ import annotations
 
@@ -44,46 +37,6 @@ def team_level(
     return matches.select(key, *context, *carry, F.inline(sides))
 
 
-def side_projection(matches: DataFrame, side: int, attributes: Sequence[str] = layout.SIDE_ATTRIBUTES,
-                    key: str = layout.KEY) -> DataFrame:
-    """The key and one side's columns, with the side prefix stripped."""
-    return matches.select(key, *[F.col(layout.side_column(side, a)).alias(a) for a in attributes])
-
-
-def opponent_join(own: DataFrame, other: DataFrame, key: str = layout.KEY,
-                  suffix: str = layout.OPPOSITION_SUFFIX) -> DataFrame:
-    """Inner equi-join of one side to the other; the other side's columns get ``suffix``."""
-    renamed = other.select(
-        F.col(key).alias("_other_key"), *[F.col(c).alias(c + suffix) for c in other.columns if c != key]
-    )
-    joined = own.join(renamed, own[key].eqNullSafe(renamed["_other_key"]), "inner")
-    return joined.drop("_other_key")
-
-
-def union_sides(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Stack both perspectives by column name, keeping duplicates (UNION ALL)."""
-    return first.unionByName(second)
-
-
-def context_join(matches: DataFrame, team_rows: DataFrame, context: Sequence[str] = layout.CONTEXT,
-                 key: str = layout.KEY) -> DataFrame:
-    """One-to-many inner join of match context to team rows."""
-    core = matches.select(F.col(key).alias("_ctx_key"), *context)
-    joined = core.join(team_rows, core["_ctx_key"].eqNullSafe(team_rows[key]), "inner")
-    return joined.select(key, *context, *[c for c in team_rows.columns if c != key])
-
-
-def team_level_by_joins(matches: DataFrame, attributes: Sequence[str] = layout.SIDE_ATTRIBUTES) -> DataFrame:
-    """The reshape spelled as projections, joins and a union; same rows as ``team_level``."""
-    one = side_projection(matches, 1, attributes).withColumn("side", F.lit(1))
-    two = side_projection(matches, 2, attributes).withColumn("side", F.lit(2))
-    one_vs_two = opponent_join(one, two.drop("side"))
-    two_vs_one = opponent_join(two, one.drop("side"))
-    rows = union_sides(one_vs_two, two_vs_one)
-    ordered = ["side", *attributes, *[a + layout.OPPOSITION_SUFFIX for a in attributes]]
-    return context_join(matches, rows.select(layout.KEY, *ordered))
-
-
 def with_opposition(rows: DataFrame, columns: Sequence[str], suffix: str = layout.OPPOSITION_SUFFIX,
                     key: str = layout.KEY) -> DataFrame:
     """Give each team row the other side's values of ``columns``.

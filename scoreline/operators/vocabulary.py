@@ -7,23 +7,12 @@ from pyspark.sql import functions as F
 
 from scoreline import layout
 
-# A vocabulary is a curated dimension table; beyond this many rows it is joined
-# by shuffle instead of being copied to every task.
-MAX_BROADCAST_VOCABULARY = 200_000
-
-
-def small_side(df: DataFrame, limit: int = MAX_BROADCAST_VOCABULARY) -> DataFrame:
-    """``df`` marked for broadcast when a count proves it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def with_group(df: DataFrame, groups: DataFrame, name: str = "grp", column: str = "competition") -> DataFrame:
     """Append the vocabulary group of ``column`` (exact text), null when unknown.
 
-    The vocabulary holds each name once, so the row count is unchanged.  Its
-    size is checked before it is broadcast.
+    The vocabulary holds each name once, so the row count is unchanged.
     """
-    vocab = small_side(groups.select(F.col("competition").alias("_vocab_name"), F.col("grp").alias(name)))
+    vocab = groups.select(F.col("competition").alias("_vocab_name"), F.col("grp").alias(name))
     joined = df.join(vocab, df[column] == vocab["_vocab_name"], "left")
     return joined.drop("_vocab_name")
 

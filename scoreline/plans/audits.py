@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from scoreline.functions import utc_year
 from scoreline.operators import clean, profile, vocabulary
-from scoreline.plans.common import current
+from scoreline.plans.common import current, publish
 from scoreline.sources import tables
 
 
 def current_matches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per match, its latest scrape, written as the clean input of all feature jobs."""
-    return current(spark, folder)
+    return publish(current(spark, folder, write=False), "current-matches")
 
 
 def drop_scoreless(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,3 +188,13 @@ def matches_in_date_order(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("match_date").asc_nulls_last(), F.col("unique_id").asc()]
     return profile.dense_position(m, order).select("unique_id", "match_date", "position")
 
+
+
+#: Formats that are played differently, by name; the vocabulary doesn't list them all.
+LEFT_OUT_COMPETITIONS = ("Women's World Challenge", "Games Women's 7s", "Games Men's 7s", "Barrier Reef Sevens")
+
+
+def exclude_listed_competitions(spark: SparkSession, folder: str,
+                                names: tuple[str, ...] = LEFT_OUT_COMPETITIONS) -> DataFrame:
+    """Every scraped row but those of the named competitions."""
+    return clean.exclude_listed(tables.match_results(spark, folder), names)

@@ -17,8 +17,8 @@ from scoreline.functions import home_flag
 from scoreline.models import evaluate, linear
 from scoreline.operators import history, impute, profile, sampling, vocabulary
 from scoreline.operators.history import TrailingMean
-from scoreline.plans.common import current, materialize, team_rows
-from scoreline.plans.teams import imputed_team_form
+from scoreline.plans.common import current, materialize, publish, team_rows
+from scoreline.plans.teams import HISTORY_KEYS, imputed_team_form
 from scoreline.sources import tables
 
 LINEAR_FEATURES = ("neutral_site", "indoor", "home", "form")
@@ -46,14 +46,16 @@ def form_baseline_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Form-baseline error per competition group, plus the overall row ``all``."""
     rows = vocabulary.group_or_unknown(form_rows(spark, folder), tables.competition_groups(spark, folder))
     scored = rows.filter(F.col("score").isNotNull()).withColumn("_err", F.abs(F.col("score") - F.col("form")))
-    per_group = scored.groupBy("grp").agg(F.count(F.lit(1)).alias("team_rows"), F.avg("_err").alias("mae"))
-    overall = scored.agg(F.lit("all").alias("grp"), F.count(F.lit(1)).alias("team_rows"), F.avg("_err").alias("mae"))
+    per_group = materialize(
+        scored.groupBy("grp").agg(F.count(F.lit(1)).alias("team_rows"), F.avg("_err").alias("mae")), "form-errors")
+    total = F.sum(F.col("mae") * F.col("team_rows")) / F.sum("team_rows")
+    overall = per_group.agg(F.lit("all").alias("grp"), F.sum("team_rows").alias("team_rows"), total.alias("mae"))
     return per_group.unionByName(overall)
 
 
 def rolling_window_sweep(spark: SparkSession, folder: str, windows: range = range(1, 11)) -> DataFrame:
     """The form baseline for history windows 1..10, all windows in one window pass."""
-    rows = team_rows(current(spark, folder))
+    rows = team_rows(current(spark, folder)).select(*HISTORY_KEYS, "score")
     specs = [TrailingMean("score", w, f"_form_{w}") for w in windows]
     formed = history.add_history(rows, ["id"], specs)
     median = profile.exact_median(rows, "score", "_median").select("_median")
@@ -99,7 +101,8 @@ def match_holdout_split(spark: SparkSession, folder: str, seed: int = sampling.D
 
 def cv_fold_assignment(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Training rows (not test) in ten random folds of near-equal size."""
-    rows = sampling.with_test_flag(_scored_rows(spark, folder), seed).filter(~F.col("is_test"))
+    rows = sampling.with_test_flag(_scored_rows(spark, folder).select("unique_id", "side"), seed)
+    rows = rows.filter(~F.col("is_test"))
     return sampling.with_fold(rows, 10, seed).select("unique_id", "side", "fold")
 
 
@@ -113,9 +116,9 @@ def linear_rows(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_S
             "home": home_flag("home_away").cast("double"),
         }
     )
-    rows = sampling.with_fold(sampling.with_test_flag(rows.filter(F.col("score").isNotNull()), seed), 10, seed)
-    cols = ["unique_id", "side", "match_date", "score", *LINEAR_FEATURES, "is_test", "fold"]
-    return materialize(rows.select(*cols), "linear-rows")
+    rows = sampling.with_test_flag(rows.filter(F.col("score").isNotNull()), seed)
+    rows = rows.select("unique_id", "side", "match_date", "score", *LINEAR_FEATURES, "is_test")
+    return materialize(sampling.with_fold(rows, 10, seed, within=["is_test"]), "linear-rows")
 
 
 def _fit_train(rows: DataFrame) -> DataFrame:
@@ -198,4 +201,4 @@ def baseline_metrics(spark: SparkSession, folder: str, seed: int = sampling.DEFA
 
 def baseline_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three baselines' metrics table and return it."""
-    return materialize(baseline_metrics(spark, folder), "baseline-metrics")
+    return publish(baseline_metrics(spark, folder), "baseline-metrics")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from scoreline import layout
 from scoreline.functions import home_flag
-from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
+from scoreline.operators import clean, derive, history, impute, profile, vocabulary
 from scoreline.operators.history import Lag, TrailingMean
-from scoreline.plans.common import current, materialize
+from scoreline.plans.common import current, materialize, narrow_team_level, publish
 from scoreline.plans.teams import slot_history
 from scoreline.sources import tables
 
@@ -54,7 +54,7 @@ def compact_features(spark: SparkSession, folder: str, window: int = 5) -> DataF
     """
     matches = current(spark, folder)
     groups = tables.competition_groups(spark, folder)
-    rows = slot_history(reshape.team_level(matches),
+    rows = slot_history(narrow_team_level(matches),
                         [("score", "rolling_score", window), ("conceded", "rolling_conceded", window)])
     median = pooled_median_of(matches)
     rows = drop_excluded_and_flag(rows, groups).withColumn("home", home_flag("home_away"))
@@ -65,7 +65,7 @@ def compact_features(spark: SparkSession, folder: str, window: int = 5) -> DataF
 
 def compact_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the compact feature table and return it."""
-    return materialize(compact_features(spark, folder), "compact-features")
+    return publish(compact_features(spark, folder), "compact-features")
 
 
 def _team_history_features(rows: DataFrame) -> DataFrame:
@@ -106,13 +106,13 @@ def full_features_unfilled(spark: SparkSession, folder: str, history_kind: str =
     median = pooled_median_of(matches)
     if history_kind == "slot":
         rows = slot_history(
-            reshape.team_level(matches),
+            narrow_team_level(matches),
             [("score", "prev_score", None), ("conceded", "prev_score_against", None),
              ("result", "prev_result", None), ("score", "rolling_score", 5),
              ("conceded", "rolling_score_against", 5)],
         )
     elif history_kind == "team":
-        rows = derive.with_result(derive.with_points_conceded(reshape.team_level(matches)))
+        rows = derive.with_result(derive.with_points_conceded(narrow_team_level(matches)))
         rows = _team_history_features(rows)
     else:
         raise ValueError(f"unknown history kind {history_kind!r}")
@@ -143,8 +143,10 @@ def full_features(spark: SparkSession, folder: str, history_kind: str = "slot")
 
 
 def full_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the full encoded feature table (slot history) and return it."""
-    return materialize(full_features(spark, folder), "full-features")
+    """Write the full encoded feature table (slot history) and its missing values per column; return the table."""
+    table = publish(full_features(spark, folder), "full-features")
+    publish(profile.null_counts(table), "full-features-missing-values")
+    return table
 
 
 def full_features_team_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import clean, derive, history, impute, profile, reshape, vocabulary
 from scoreline.operators.history import Lag, TrailingMean
-from scoreline.plans.common import current, materialize, team_rows
-from scoreline.session import fresh_path
+from scoreline.plans.common import current, materialize, narrow_team_level, publish, team_rows
 from scoreline.sources import tables
 
 
+#: What a row needs to take its place in a history.
+HISTORY_KEYS = ("unique_id", "side", "id", "match_date")
+
+
 def team_level(spark: SparkSession, folder: str) -> DataFrame:
     """Two rows per current match with own and opponent attributes."""
     return reshape.team_level(current(spark, folder, write=False))
@@ -39,7 +42,7 @@ def team_history_rows(matches: DataFrame, drop_nil_draws: bool = True) -> DataFr
 
 def team_previous_match(spark: SparkSession, folder: str) -> DataFrame:
     """Score, points conceded and result of each team's previous match in either slot."""
-    rows = team_history_rows(current(spark, folder))
+    rows = team_history_rows(current(spark, folder)).select(*HISTORY_KEYS, "score", "score_against", "result")
     out = history.add_history(
         rows,
         ["id"],
@@ -56,21 +59,30 @@ def team_form(rows: DataFrame, window: int = 5, name: str | None = None) -> Data
 
 def team_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Five-match mean score per team row, missing without five valid previous scores."""
-    rows = team_rows(current(spark, folder))
+    rows = team_rows(current(spark, folder)).select(*HISTORY_KEYS, "score")
     return team_form(rows).select("unique_id", "side", "id", "rolling_5_score")
 
 
 def imputed_team_form(rows: DataFrame, window: int = 5, name: str | None = None) -> DataFrame:
     """``team_form`` with gaps filled by the exact median score of all rows (never rounded)."""
-    name = name or f"rolling_{window}_score"
-    median = profile.exact_median(rows, "score", "_median_score").select("_median_score")
-    formed = impute.with_statistic(team_form(rows, window, name), median)
-    return impute.fill_numeric(formed, [name], F.col("_median_score"))
+    return imputed_form(rows, ["id"], "score", window, name or f"rolling_{window}_score")
+
+
+def imputed_form(rows: DataFrame, group: list[str], column: str, window: int, name: str,
+                 tie: tuple[str, ...] = ("side",)) -> DataFrame:
+    """Mean of any ``column`` over the previous ``window`` rows of each ``group``, gaps filled by the column's median.
+
+    The median is kept as ``_median_{column}``.
+    """
+    median_name = f"_median_{column}"
+    median = profile.exact_median(rows, column, median_name).select(median_name)
+    formed = history.add_history(rows, group, [TrailingMean(column, window, name)], tie=tie)
+    return impute.fill_numeric(impute.with_statistic(formed, median), [name], F.col(median_name))
 
 
 def team_rolling_imputed(spark: SparkSession, folder: str) -> DataFrame:
     """Five-match mean score per team row with gaps filled by the median score."""
-    rows = team_rows(current(spark, folder))
+    rows = team_rows(current(spark, folder)).select(*HISTORY_KEYS, "score")
     return imputed_team_form(rows).select("unique_id", "side", "id", "score", "rolling_5_score")
 
 
@@ -100,7 +112,7 @@ def slot_history(rows: DataFrame, features: list[tuple[str, str, int | None]]) -
 
 def with_slot_history(matches: DataFrame, features: list[tuple[str, str, int | None]]) -> DataFrame:
     """Slot-history features for both slots of each match, named ``team_{s}_{output}``, one row per match."""
-    rows = reshape.team_level(matches)
+    rows = narrow_team_level(matches).select(*HISTORY_KEYS, "score", "score_opposition")
     paired = slot_history(rows, features).filter(F.col("side") == 1)
     outs = [out for _, out, _ in features]
     return paired.select(
@@ -141,10 +153,18 @@ FORM_TABLE_COLUMNS = ("unique_id", "side", "id", "season", "score", "team_prev_s
 def form_table(matches: DataFrame) -> DataFrame:
     """Team form per match and side under both meanings of history; nothing dropped, not imputed.
 
-    The team-history pass is written once before the slot-history pass, so
-    the second window reads a narrow table instead of recomputing the first.
+    The columns are ``FORM_TABLE_COLUMNS``.
     """
-    rows = reshape.team_level(matches).select("unique_id", "side", "id", "season", "score", "match_date")
+    return form_of_rows(form_rows(matches))
+
+
+def form_rows(matches: DataFrame) -> DataFrame:
+    """Team rows with the columns that the form table is made of."""
+    return reshape.team_level(matches, ("id", "score"), ("match_date", "season")).select(*HISTORY_KEYS, "season", "score")
+
+
+def form_of_rows(rows: DataFrame) -> DataFrame:
+    """The form table of whole team histories given as ``form_rows``."""
     rows = history.add_history(
         rows, ["id"], [Lag("score", "team_prev_score"), TrailingMean("score", 5, "team_rolling_5_score")]
     )
@@ -155,21 +175,9 @@ def form_table(matches: DataFrame) -> DataFrame:
     return rows.select(*FORM_TABLE_COLUMNS)
 
 
-def write_form_table(form: DataFrame, path: str) -> None:
-    """Write the form table partitioned by season; a rerun replaces it rather than appending."""
-    form.write.mode("overwrite").partitionBy("season").parquet(path)
-
-
-def read_form_table(spark: SparkSession, path: str) -> DataFrame:
-    """The written form table, columns in their usual order."""
-    return spark.read.parquet(path).select(*FORM_TABLE_COLUMNS)
-
-
 def team_form_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the season-partitioned form table of the current matches and return it."""
-    path = fresh_path(spark, "team-form")
-    write_form_table(form_table(current(spark, folder)), path)
-    return read_form_table(spark, path)
+    return publish(form_table(current(spark, folder)), "team-form", ["season"])
 
 
 def last_match_keys(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -249,7 +257,6 @@ def home_advantage_by_competition(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """League table per competition and season: played, won, drawn, lost, points for and against, position.
 
@@ -284,7 +291,7 @@ def opponent_strength_form(spark: SparkSession, folder: str, window: int = 5) ->
     opponent's form is that of the other row of the same match, paired by one
     shuffle on the match key.
     """
-    rows = team_rows(current(spark, folder))
+    rows = team_rows(current(spark, folder)).select(*HISTORY_KEYS, "score")
     formed = team_form(rows, window, "form")
     paired = reshape.with_opposition(formed, ["form"])
     return paired.select(
@@ -300,10 +307,19 @@ def rest_days(spark: SparkSession, folder: str) -> DataFrame:
     match, when either kick-off is missing, or the team id is missing.  Tests
     whether fatigue helps predict scores.
     """
-    rows = team_rows(current(spark, folder))
+    rows = team_rows(current(spark, folder)).select(*HISTORY_KEYS)
     formed = history.add_history(rows, ["id"], [Lag("match_date", "_previous_kickoff")])
     gap = (F.unix_seconds("match_date") - F.unix_seconds("_previous_kickoff")) / F.lit(86400.0)
     rested = formed.withColumn("rest_days", gap)
     paired = reshape.with_opposition(rested, ["rest_days"])
     return paired.select("unique_id", "side", "id", "rest_days",
                          F.col("rest_days_opposition").alias("opponent_rest_days"))
+
+
+def venue_scoring_form(spark: SparkSession, folder: str, window: int = 5) -> DataFrame:
+    """Mean total points of the previous matches at each venue, gaps filled with the median total."""
+    matches = clean.drop_scoreless(current(spark, folder, write=False))
+    totals = materialize(matches.select("unique_id", "match_date", "venue", (
+        F.col("team_1_score").cast("long") + F.col("team_2_score")).alias("total")), "venue-totals")
+    out = imputed_form(totals, ["venue"], "total", window, f"rolling_{window}_total", tie=())
+    return out.select("unique_id", "venue", "total", f"rolling_{window}_total")

@@ -15,22 +15,33 @@ from scoreline import layout
 from scoreline.sources import feed as feed_source
 
 
-def read_matches_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A typed match table from CSV; a column the header lacks is an error."""
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("nullValue", None)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+#: Quotes inside quoted fields are doubled, and such fields may hold line breaks.
+_FORMAT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+           "ignoreTrailingWhiteSpace": False}
+
+
+def read_matches_csv(spark: SparkSession, path: str, malformed: str | None = None) -> DataFrame:
+    """A typed match table from CSV; a column the header lacks is an error.
+
+    A value that isn't of its column's type is null.  A column named
+    ``malformed`` lists the columns where that happened, if asked for.
+    """
+    raw = spark.read.options(**_FORMAT).csv(path)
     missing = [c for c in layout.FEED_FIELDS if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks {missing}")
     cols = [feed_source.typed_field(f).alias(f) for f in layout.FEED_FIELDS]
     if layout.SCRAPED_AT in raw.columns:
         cols.append(F.to_timestamp(F.col(layout.SCRAPED_AT)).alias(layout.SCRAPED_AT))
+    if malformed:
+        cols.append(F.array_compact(F.array(*(
+            F.when(feed_source.is_malformed(f), F.lit(f)) for f in layout.FEED_FIELDS))).alias(malformed))
     return raw.select(*cols)
 
 
 def write_matches_csv(matches: DataFrame, path: str) -> None:
     """Write a match table as CSV with a header, times as ``yyyy-MM-ddTHH:mmZ`` and spaces kept."""
-    out = matches.withColumn(layout.DATE, F.date_format(F.col(layout.DATE), "yyyy-MM-dd'T'HH:mm'Z'"))
-    (out.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    flags = {c: F.initcap(F.col(c).cast("string")) for c, kind in matches.dtypes if kind == "boolean"}
+    out = matches.withColumns({layout.DATE: F.date_format(layout.DATE, "yyyy-MM-dd'T'HH:mm'Z'"), **flags})
+    (out.write.mode("overwrite").options(**_FORMAT, emptyValue="", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))

@@ -26,8 +26,3 @@ def match_feed(spark: SparkSession, folder: str) -> DataFrame:
 def competition_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The competition vocabulary: exact name and group."""
     return read_table(spark, folder, "competition_groups").select("competition", "grp")
-
-
-def group_names(groups: DataFrame, grp: str) -> DataFrame:
-    """Names of one group of the vocabulary, one column ``competition``."""
-    return groups.filter(F.col("grp") == grp).select("competition")

@@ -1,25 +1,16 @@
 """Streaming ingestion of scrape deliveries with Structured Streaming.
 
-Delivered files are read as a file stream in arrival order (oldest file
-first), a few files per micro-batch.  Each batch is handled in
-``foreachBatch``:
-
-- rejected lines are written to the quarantine table, one folder per batch;
-- accepted rows are merged into the held match table.  The table is
-  partitioned by a hash bucket of the match key, and only the buckets holding
-  the batch's keys are read, merged and replaced (dynamic partition
-  overwrite), so a batch costs in proportion to what it touches;
-- optionally, the live team form is refreshed: a team-rows table and the
-  team form table, both partitioned by a hash bucket of the team id, are
-  rewritten only for the buckets of teams whose matches changed.
-
-Progress is kept in the stream checkpoint.  A batch that is replayed after a
-failure re-applies an idempotent merge and rewrites its own quarantine
-folder, so a restart neither loses nor double-applies a line.
-
-Arrival counts use a streaming aggregation whose state holds running totals
-per arrival day and competition; the changed totals of each batch replace the
-stored rows.  There is no watermark, so no line is ever dropped as late.
+Delivered files are read as a file stream in arrival order, oldest first, a few
+files per micro-batch.  Every table is kept in layers (``sources.layers``): a
+batch adds one layer that holds what it changes.  A batch that is replayed
+after a stop derives its layer from earlier layers only and replaces nothing
+but that layer, so a restart ends where an uninterrupted run does.
+
+- Match table: the accepted rows of the batch.
+- Quarantine: its rejected lines.
+- Live team form: new form rows of the teams whose matches the batch changed.
+- Arrival counts: the new totals of the days and competitions in the batch,
+  from a streaming aggregation without a watermark, so no line is ever late.
 """
 
 from __future__ import annotations
@@ -33,10 +24,11 @@ from pyspark.sql import types as T
 from scoreline import layout
 from scoreline.functions import utc_date
 from scoreline.operators import clean
-from scoreline.plans.feed import merge
+from scoreline.plans.common import materialize
+from scoreline.plans.feed import MERGE_COLUMNS, merge_order, written_matches
 from scoreline.sources import feed as feed_source
+from scoreline.sources.layers import read_layers, write_layer
 
-BUCKETS = 64
 ON_TIME_DAYS = 14
 
 FEED_SCHEMA = T.StructType(
@@ -48,6 +40,9 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+#: What team form is made of.
+_FORM_INPUT = ("match_date", "team_1_id", "team_1_score", "team_2_id", "team_2_score")
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -60,21 +55,6 @@ class StreamPaths:
     team_form: str | None = None
 
 
-def _bucket(column: str, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
-
-
-def write_held_table(matches: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write a match table in the bucketed layout the stream updates."""
-    (matches.select(*layout.MATCH_COLUMNS).withColumn("bucket", _bucket(layout.KEY, buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
-
-
-def read_held_table(spark: SparkSession, path: str) -> DataFrame:
-    """The held match table without its bucket column."""
-    return spark.read.parquet(path).select(*layout.MATCH_COLUMNS)
-
-
 def feed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Delivered files as a stream, oldest first, ``files_per_batch`` per micro-batch."""
     return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
@@ -95,12 +75,16 @@ def team_rows_of(matches: DataFrame) -> DataFrame:
     return rows.filter(F.col("team_id").isNotNull()).select("team_id", "unique_id", "match_date", "score")
 
 
-def form_from_rows(rows: DataFrame) -> DataFrame:
-    """Per team of ``team_rows_of`` rows: matches, last match date, mean of its five latest dated scores.
+def team_form_of(matches: DataFrame) -> DataFrame:
+    """Per team: matches, last match date, and the mean of its five latest dated scores.
 
     The five latest rows come from ``row_number() <= 5``, which Spark limits
     per team before the shuffle, so a team with very many rows is cheap.
     """
+    return _form_from_rows(team_rows_of(matches))
+
+
+def _form_from_rows(rows: DataFrame) -> DataFrame:
     latest = Window.partitionBy("team_id").orderBy(F.col("match_date").desc(), F.col("unique_id").desc())
     last5 = (rows.filter(F.col("match_date").isNotNull())
              .withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") <= 5)
@@ -108,91 +92,59 @@ def form_from_rows(rows: DataFrame) -> DataFrame:
                                      F.avg("score").alias("_m")))
     totals = rows.groupBy("team_id").agg(F.count(F.lit(1)).alias("matches"),
                                          F.max("match_date").alias("last_match_date"))
-    joined = totals.join(last5, "team_id", "left")
-    return joined.select(
+    return totals.join(last5, "team_id", "left").select(
         "team_id", "matches", "last_match_date",
         F.when((F.col("_k") == 5) & (F.col("_s") == 5), F.col("_m")).alias("last5_mean"),
     )
 
 
-def team_form_of(matches: DataFrame) -> DataFrame:
-    """Per team: matches, last match date, and the mean of its five latest dated scores."""
-    return form_from_rows(team_rows_of(matches))
-
-
-def _team_rows_path(paths: StreamPaths) -> str:
-    return f"{paths.team_form}-rows"
-
-
-def _apply_batch(batch: DataFrame, batch_id: int, paths: StreamPaths, buckets: int) -> None:
-    spark = batch.sparkSession
-    judged = feed_source.judged_lines(batch).persist()
-    (judged.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
-     .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
-    accepted = judged.filter(F.col("reason").isNull()).select("source_file", "line_no", *layout.MATCH_COLUMNS)
-    # At most ``buckets`` bucket numbers: a bounded table, safe to broadcast.
-    touched = accepted.select(_bucket(layout.KEY, buckets).alias("bucket")).distinct()
-    held_all = spark.read.parquet(paths.matches)
-    held = held_all.join(F.broadcast(touched), "bucket", "left_semi").select(*layout.MATCH_COLUMNS)
-    merged = merge(held, accepted).withColumn("bucket", _bucket(layout.KEY, buckets)).checkpoint()
-    if paths.team_form is not None:
-        # Taken before the match table is replaced: new and old versions of the changed matches.
-        changed = merged.select(*layout.MATCH_COLUMNS).subtract(held).checkpoint()
-        old_versions = held.join(changed.select(layout.KEY), layout.KEY, "left_semi").checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(paths.matches))
-    if paths.team_form is not None:
-        _refresh_team_form(spark, paths, changed, old_versions, buckets)
-    judged.unpersist()
-
-
-def _refresh_team_form(spark: SparkSession, paths: StreamPaths, changed: DataFrame, old_versions: DataFrame,
-                       buckets: int) -> None:
-    """Replace the team rows and team form of the team buckets the changed matches touch.
-
-    Only those buckets of the team-rows table are read (partition pruning) and
-    rewritten, so a batch costs in proportion to the teams it touches.
-    """
-    new_rows = team_rows_of(changed).withColumn("team_bucket", _bucket("team_id", buckets))
-    old_ids = old_versions.select(F.explode(F.array("team_1_id", "team_2_id")).alias("team_id"))
-    touched = (new_rows.select("team_bucket")
-               .unionByName(old_ids.filter(F.col("team_id").isNotNull())
-                            .select(_bucket("team_id", buckets).alias("team_bucket")))
-               .distinct().checkpoint())
-    if touched.isEmpty():
-        return
-    rows_path = _team_rows_path(paths)
-    kept = (spark.read.parquet(rows_path).join(F.broadcast(touched), "team_bucket", "left_semi")
-            .join(changed.select(layout.KEY), layout.KEY, "left_anti"))
-    fresh_rows = kept.unionByName(new_rows.select(*kept.columns)).checkpoint()
-    form = form_from_rows(fresh_rows).withColumn("team_bucket", _bucket("team_id", buckets)).checkpoint()
-    (fresh_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("team_bucket").parquet(rows_path))
-    (form.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("team_bucket").parquet(paths.team_form))
-
-
-def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1,
-                    buckets: int = BUCKETS) -> None:
-    """Process every delivered file not yet applied, then stop; a later run resumes from the checkpoint."""
-    stream = feed_files(spark, paths.landing, files_per_batch)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, paths, buckets))
-             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+def start_tables(matches: DataFrame, paths: StreamPaths) -> None:
+    """Write the tables that the stream starts from."""
+    write_layer(written_matches(matches), paths.matches, 0)
+    if paths.team_form:
+        write_layer(team_form_of(matches), paths.team_form, 0)
 
 
-def initial_team_form(matches: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write the team rows and team form tables of the starting match table, bucketed by team."""
-    rows = team_rows_of(matches).withColumn("team_bucket", _bucket("team_id", buckets))
-    rows.write.mode("overwrite").partitionBy("team_bucket").parquet(f"{path}-rows")
-    stored = matches.sparkSession.read.parquet(f"{path}-rows")
-    form = form_from_rows(stored).withColumn("team_bucket", _bucket("team_id", buckets))
-    form.write.mode("overwrite").partitionBy("team_bucket").parquet(path)
+def read_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The merged match table."""
+    return read_layers(spark, path, [layout.KEY], merge_order()).select(*layout.MATCH_COLUMNS)
 
 
 def read_team_form(spark: SparkSession, path: str) -> DataFrame:
-    """The live team form table."""
-    return spark.read.parquet(path).select("team_id", "matches", "last_match_date", "last5_mean")
+    """The live team form table; a team that lost its last match is gone."""
+    return read_layers(spark, path, ["team_id"]).filter("matches > 0")
+
+
+def _apply_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    layer = batch_id + 1
+    judged = materialize(feed_source.judged_lines(batch), "judged-batch")
+    write_layer(judged.filter("reason is not null").select("source_file", "line_no", "reason"), paths.quarantine, layer)
+    write_layer(judged.filter("reason is null").select(*MERGE_COLUMNS), paths.matches, layer)
+    if paths.team_form:
+        write_layer(_changed_form(batch.sparkSession, paths.matches, layer), paths.team_form, layer)
+
+
+def _changed_form(spark: SparkSession, matches: str, layer: int) -> DataFrame:
+    """Form of every team in an old or new version of the matches in a layer; 0 matches if none are left.
+
+    Reads only the columns that form needs, and layers up to this one.
+    """
+    versions = spark.read.parquet(matches).filter(F.col("layer") <= layer)
+    keys = versions.filter(F.col("layer") == layer).select(layout.KEY).distinct()
+    touched = materialize(
+        versions.join(keys, layout.KEY, "left_semi")
+        .select(F.explode(F.array("team_1_id", "team_2_id")).alias("team_id")).dropna().distinct(), "touched-teams")
+    merged = read_layers(spark, matches, [layout.KEY], merge_order(), before=layer + 1)
+    rows = team_rows_of(merged.select(layout.KEY, *_FORM_INPUT)).join(touched, "team_id", "left_semi")
+    return touched.join(_form_from_rows(materialize(rows, "touched-team-rows")), "team_id", "left").fillna(0, ["matches"])
+
+
+def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> None:
+    """Process every delivered file not yet applied, then stop; a later run resumes from the checkpoint."""
+    stream = feed_files(spark, paths.landing, files_per_batch)
+    query = (stream.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, paths))
+             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def arrival_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
@@ -201,28 +153,18 @@ def arrival_counts_stream(spark: SparkSession, landing: str, result: str, checkp
     lines = feed_files(spark, landing, files_per_batch)
     judged = feed_source.judged_lines(lines).filter(F.col("reason").isNull() & F.col("match_date").isNotNull())
     late_after = F.col("match_date") + F.expr(f"INTERVAL {ON_TIME_DAYS} DAYS")
-    # No watermark: a delivery that lands out of order must still be counted.  The
-    # state is one row per arrival day and competition, so it stays small.
     counted = (
         judged.groupBy(F.window("scraped_at", "1 day"), "competition")
         .agg(F.count_if(F.col("scraped_at") <= late_after).alias("on_time"),
              F.count_if(F.col("scraped_at") > late_after).alias("late"))
         .select(utc_date(F.col("window.start")).alias("arrival_date"), "competition", "on_time", "late")
     )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # The result table exists once the first batch has been stored.
-        old = batch.sparkSession.read.parquet(result) if batch_id > 0 else None
-        updated = batch.persist()
-        if old is not None:
-            kept = old.join(updated, [old["arrival_date"] == updated["arrival_date"],
-                                      old["competition"].eqNullSafe(updated["competition"])], "left_anti")
-            table = kept.unionByName(updated).checkpoint()
-        else:
-            table = updated.checkpoint()
-        table.write.mode("overwrite").parquet(result)
-        updated.unpersist()
-
-    query = (counted.writeStream.outputMode("update").foreachBatch(store)
+    query = (counted.writeStream.outputMode("update")
+             .foreachBatch(lambda totals, batch_id: write_layer(totals, result, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def read_arrival_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest totals of each arrival day and competition."""
+    return read_layers(spark, path, ["arrival_date", "competition"])

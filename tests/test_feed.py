@@ -1,14 +1,18 @@
 """Scrape-line validation, merge rules and incremental form updates."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoreline import layout
 from scoreline.plans import feed, teams
 from scoreline.plans.common import current
-from scoreline.session import fresh_path
+from scoreline.session import checkpoint_root, fresh_path
 from scoreline.sources import feed as feed_source
 from scoreline.sources import tables
+from scoreline.sources.csv import read_matches_csv, write_matches_csv
+from scoreline.sources.layers import compact, read_layers, read_version, write_layer
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -32,8 +36,6 @@ def line(**overrides):
 
 
 def frame(spark, lines):
-    from datetime import datetime
-
     rows = [("f.csv", i + 2, datetime(2025, 3, 15)) + tuple(d[f] for f in layout.FEED_FIELDS)
             for i, d in enumerate(lines)]
     return spark.createDataFrame(rows, FEED_SCHEMA)
@@ -61,13 +63,24 @@ def test_first_reason_per_line(spark):
     assert last["team_1_score"] is None and last["match_date"] is None
 
 
-def test_upsert_is_idempotent(spark, sf001):
-    root = fresh_path(spark, "upsert-test")
-    current(spark, sf001, write=False).write.parquet(f"{root}/m")
-    once = feed.upsert(spark, f"{root}/m", tables.match_feed(spark, sf001), f"{root}/q").checkpoint()
-    twice = feed.upsert(spark, f"{root}/m", tables.match_feed(spark, sf001), f"{root}/q")
-    assert once.count() == twice.count()
-    assert once.exceptAll(twice).count() == 0
+def test_numbers_are_digits_with_an_optional_zero(spark):
+    cases = {"24": 24, "24.0": 24, "24.00": None, "-3": None, "+7": None, "2 4": None, "99999999999": None}
+    judged = feed_source.judged_lines(frame(spark, [line(team_1_score=text) for text in cases])).orderBy("line_no")
+    assert [r["team_1_score"] for r in judged.collect()] == list(cases.values())
+
+
+def test_upsert_is_idempotent(spark, sf0001):
+    path = fresh_path(spark, "upsert-test")
+    held = current(spark, sf0001, write=False)
+    write_layer(feed.written_matches(held), path, 0)
+    lines = tables.match_feed(spark, sf0001)
+    once = feed.upsert(spark, path, lines, 1).checkpoint()
+    assert once.exceptAll(feed.merge(held, feed_source.accepted_rows(lines))).count() == 0
+    for delivery in (1, 2):
+        again = feed.upsert(spark, path, lines, delivery)
+        assert once.count() == again.count() and once.exceptAll(again).count() == 0
+    compact(spark, path, f"{path}-new", ["unique_id"], feed.merge_order())
+    assert once.exceptAll(read_layers(spark, f"{path}-new", ["unique_id"]).select(*once.columns)).count() == 0
 
 
 def test_merge_one_delivery_at_a_time_equals_all_at_once(spark, sf001):
@@ -88,6 +101,26 @@ def test_incremental_form_update_equals_rebuild(spark, sf001):
     assert updated.exceptAll(rebuilt).count() == 0
 
 
+def match(key, day, season, home, away, score=(10, 20)):
+    # An invented match.
+    return (key, datetime(2024, 1, day), season, home, score[0], away, score[1])
+
+
+def test_form_update_of_a_season_that_loses_its_matches(spark):
+    schema = "unique_id string, match_date timestamp, season int, team_1_id long, team_1_score int, team_2_id long, team_2_score int"
+    before = [match(f"m{d}", d, 2023, 1, 2, (d, d + 1)) for d in range(1, 9)] + [match("x", 9, 1999, 3, 4)]
+    after = [*before[:-1], match("x", 9, 2023, 3, 1), match("y", 10, 2023, 1, None)]
+    old, new = (spark.createDataFrame(rows, schema) for rows in (before, after))
+    path = fresh_path(spark, "form-update")
+    write_layer(teams.form_table(old), path, 0, ["season"])
+    for delivery in (1, 1, 2):
+        feed.update_form_table(spark, path, old, new, delivery)
+        got, want = feed.read_form_layers(spark, path), teams.form_table(new)
+        assert got.count() == want.count() == 20 and got.exceptAll(want).count() == 0
+    written = spark.read.parquet(path).filter("layer = 1")
+    assert {r.unique_id for r in written.collect()} == {"x", "y"}
+
+
 def test_late_result_impact_matches_full_comparison(spark, sf001):
     got = feed.late_result_impact(spark, sf001).toPandas()
     before = teams.form_table(current(spark, sf001, write=False)).toPandas().set_index(["unique_id", "side"])
@@ -101,10 +134,8 @@ def test_late_result_impact_matches_full_comparison(spark, sf001):
     assert len(got) == int(changed.sum())
 
 
-def test_csv_round_trip_is_lossless(spark, sf001):
-    from scoreline.sources.csv import read_matches_csv, write_matches_csv
-
-    matches = current(spark, sf001, write=False)
+def test_csv_round_trip_is_lossless(spark, sf0001):
+    matches = current(spark, sf0001, write=False)
     path = fresh_path(spark, "csv")
     write_matches_csv(matches, path)
     back = read_matches_csv(spark, path).select(*layout.MATCH_COLUMNS)
@@ -112,6 +143,18 @@ def test_csv_round_trip_is_lossless(spark, sf001):
     assert back.exceptAll(matches).count() == 0
 
 
+def test_csv_text_and_malformed_values(spark):
+    # Invented values that plain splitting would break, in another order of columns.
+    fields = line(venue='The "Old" Ground, East\n\\ ', team_1_score="17pts", city='"', competition=" Cup")
+    quoted = ",".join('"' + fields[f].replace('"', '""') + '"' for f in reversed(layout.FEED_FIELDS))
+    path = fresh_path(spark, "csv-text")
+    spark.createDataFrame([(",".join(reversed(layout.FEED_FIELDS)) + "\n" + quoted,)], "value string").coalesce(1).write.text(path)
+    row = read_matches_csv(spark, path, malformed="malformed").collect()
+    assert len(row) == 1
+    assert (row[0].venue, row[0].city, row[0].competition, row[0].team_2_score) == (fields["venue"], '"', " Cup", 17)
+    assert row[0].team_1_score is None and row[0].malformed == ["team_1_score"]
+
+
 def test_feed_delivery_lag_against_pandas(spark, sf001):
     got = feed.feed_delivery_lag(spark, sf001).toPandas().set_index("source_file")
     judged = feed_source.judged_lines(tables.match_feed(spark, sf001)).toPandas()
@@ -126,9 +169,8 @@ def test_feed_delivery_lag_against_pandas(spark, sf001):
         assert abs(row["max_lag_hours"] - lag.max()) < 1e-6
 
 
-def test_form_table_rerun_replaces(spark, sf001):
-    path = fresh_path(spark, "form-rerun")
-    form = teams.form_table(current(spark, sf001, write=False))
-    teams.write_form_table(form, path)
-    teams.write_form_table(form, path)
-    assert teams.read_form_table(spark, path).count() == form.count()
+def test_a_rerun_replaces_the_form_table(spark, sf0001):
+    first, second = (teams.team_form_table(spark, sf0001) for _ in range(2))
+    assert first.count() == second.count() == 2 * current(spark, sf0001).count()
+    stored = read_version(spark, f"{checkpoint_root(spark)}/tables/team-form")
+    assert stored.count() == second.count() and stored.select(*second.columns).exceptAll(second).count() == 0

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreline import layout
 from scoreline.operators import profile, reshape
 from scoreline.plans import audits, profiles
 from scoreline.plans.common import current
@@ -62,20 +63,16 @@ def test_approx_teams_within_tolerance(spark, sf001):
         assert abs(got[comp] - teams) <= max(2, 0.1 * teams)
 
 
-def test_reshape_equals_join_composition_and_is_symmetric(spark, sf001):
-    m = current(spark, sf001, write=False)
-    a = reshape.team_level(m)
-    b = reshape.team_level_by_joins(m).select(*a.columns)
-    assert a.count() == 2 * m.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    swapped = a.select(
-        *[F.col(c) for c in a.columns if c not in ("side", "id", "home_away", "score", "winner")
-          and not c.endswith("_opposition")],
-        (3 - F.col("side")).alias("side"),
-        *[F.col(c + "_opposition").alias(c) for c in ("id", "home_away", "score", "winner")],
-        *[F.col(c).alias(c + "_opposition") for c in ("id", "home_away", "score", "winner")],
-    ).select(*a.columns)
-    assert swapped.exceptAll(a).count() == 0
+def test_team_rows_of_a_match(spark):
+    # An invented match of a team against itself, with a missing score.
+    row = {f: None for f in layout.MATCH_COLUMNS} | {
+        "unique_id": "m", "venue": "Park", "team_1_id": 7, "team_1_score": 3, "team_1_home_away": "home", "team_2_id": 7}
+    m = spark.createDataFrame([tuple(row[f] for f in layout.MATCH_COLUMNS)], layout.MATCH_SCHEMA)
+    out = {r["side"]: r for r in reshape.team_level(m).collect()}
+    assert sorted(out) == [1, 2]
+    assert (out[1]["id"], out[1]["score"], out[1]["home_away"], out[1]["score_opposition"]) == (7, 3, "home", None)
+    assert (out[2]["id"], out[2]["score"], out[2]["home_away"], out[2]["score_opposition"]) == (7, None, None, 3)
+    assert out[1]["venue"] == out[2]["venue"] == "Park" and "name" not in out[1]
 
 
 def test_dense_position_numbers_without_gaps(spark, sf001):
