@@ -43,9 +43,10 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-_SINGLE = [0, *(_signed(1 << k) for k in range(64))]
-_LOW_PAIRS, _HIGH_PAIRS = ([_signed(1 << a | 1 << b) for a, b in combinations(half, 2)]
-                           for half in (range(32), range(32, 64)))
+#: Bits to flip: none, each single one, each pair in the lower half, each pair in the upper half.
+_FLIPS = [0, *(_signed(1 << k) for k in range(64)),
+          *(_signed(1 << a | 1 << b) for half in (range(32), range(32, 64)) for a, b in combinations(half, 2))]
+_FEW, _PAIRS = range(65), (len(_FLIPS) - 65) // 2
 
 
 def _shingle_hashes(text: str | None, words: int) -> list[int]:
@@ -91,12 +92,15 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 def near_links(fingerprints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect the distinct longs of column ``fingerprint`` that are at most three bits apart."""
     own = F.col("fingerprint")
-    pairs = F.when(F.bit_count(own) % 2 == 0, F.lit(_LOW_PAIRS)).otherwise(F.lit(_HIGH_PAIRS))
+    lower, upper = ([*_FEW, *range(first, first + _PAIRS)] for first in (65, 65 + _PAIRS))
     # A small table makes many variants, so it is dealt out to all tasks first.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = fingerprints.repartition(tasks, "fingerprint").select(
-        own, F.explode(F.transform(F.concat(F.lit(_SINGLE), pairs), lambda mask: own.bitwiseXOR(mask))).alias("variant"))
-    close = F.when(F.bit_count(own.bitwiseXOR(F.col("variant"))) <= 1, own)
+    flips = fingerprints.repartition(tasks, "fingerprint").select(own, F.explode(
+        F.when(F.bit_count(own) % 2 == 0, F.lit(lower)).otherwise(F.lit(upper))).alias("flip"))
+    # Rows travel as the fingerprint and the number of its flip, which compress well, and not as the variant.
+    variant = own.bitwiseXOR(F.get(F.lit(_FLIPS), F.col("flip")))
+    variants = flips.repartition(tasks, variant).withColumn("variant", variant)
+    close = F.when(F.col("flip") < len(_FEW), own)
     return (
         variants.withColumn("centre", F.min(close).over(Window.partitionBy("variant")))
         .where((F.col("centre") != own) & (F.bit_count(own.bitwiseXOR(F.col("centre"))) <= MAX_DISTANCE))
