@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreline.llm.words import parts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Rank of a pair that does not merge.
@@ -32,7 +34,7 @@ NO_MERGE = np.int32(2**31 - 1)
 #: grows almost linearly with the length.
 LONGEST_ROW = 128
 #: Characters of text encoded at once, and of words whose ids a worker remembers.
-AT_ONCE, REMEMBERED = 1_000_000, 4_000_000
+AT_ONCE, REMEMBERED = 500_000, 3_000_000
 
 
 #: A space between other white space, whose piece depends on what surrounds it.
@@ -246,7 +248,8 @@ class Tokenizer:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield _lists(list(shared.value.encode(text.as_py() for text in texts)))
+                for some in parts(texts):
+                    yield _lists(list(shared.value.encode(text.as_py() for text in some)))
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for rows in batches:

@@ -100,7 +100,8 @@ def benchmark_runs(benchmark: DataFrame, item: str = "item_id", text: str = "tex
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([_runs(some, None, lambda x: np.ones(len(x), bool)) for some in parts(texts)])
+            for some in parts(texts):
+                yield _runs(some, None, lambda hashes: np.ones(len(hashes), bool))
 
     return benchmark.select(F.col(item).alias("item"), F.inline(F.arrow_udf(cut, _RUNS)(text)["runs"])).distinct()
 
@@ -121,7 +122,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, keep: tuple[s
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = np.unpackbits(shared.value).view(bool)
         for texts in batches:
-            yield pa.concat_arrays([_runs(some, short, lambda x: known[_slot(x)]) for some in parts(texts)])
+            for some in parts(texts):
+                yield _runs(some, short, lambda hashes: known[_slot(hashes)])
 
     scanned = materialize(
         documents.select(*(F.col(c).alias(f"keep_{c}") for c in keep), F.sha2("text", 256).alias("text_key"),

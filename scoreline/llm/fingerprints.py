@@ -93,7 +93,7 @@ def _lanes(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of a text."""
     for texts in batches:
-        yield pa.concat_arrays([_fingerprints(some) for some in parts(texts)])
+        yield from map(_fingerprints, parts(texts))
 
 
 def _combine(a: pa.Array, b: pa.Array, sign: int) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKETS, LONGEST_NGRAM = 1 << 16, 3
 #: Characters handled at once, which bounds a task's memory.
-AT_ONCE = 2_000_000
+AT_ONCE = 500_000
 
 _LETTER: list[np.ndarray] = []
 
@@ -112,11 +112,9 @@ class LanguageModel:
 
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                found = [shared.value.score(group) for group in _grouped(texts)]
-                yield pa.StructArray.from_arrays(
-                    [pa.array([x for languages, _ in found for x in languages], pa.string()),
-                     pa.array(np.concatenate([[], *(scores for _, scores in found)]), pa.float64())],
-                    ["language", "score"])
+                for languages, scores in map(shared.value.score, _grouped(texts)):
+                    yield pa.StructArray.from_arrays(
+                        [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 
         return F.arrow_udf(predict, "language string, score double")(text)
 

@@ -20,7 +20,7 @@ A missing text or one without words has fingerprint zero.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scoreline.llm.components import components
+from scoreline.llm.words import parts
 from scoreline.plans.common import materialize
 
 #: Bits in which linked fingerprints may differ.
 MAX_DISTANCE = 3
 SHINGLE_WORDS = 3
 SEED = 42
-#: Shingles whose bits are counted at once, which bounds a task's memory.
-AT_ONCE = 500_000
 
 
 def _signed(mask: int) -> int:
@@ -59,13 +58,28 @@ def _shingle_hashes(text: str | None, words: int) -> list[int]:
     return [xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts, (ends[words - 1:] - 1).tolist())]
 
 
+#: Shingles whose bits are counted at once, which bounds a task's memory.
+AT_ONCE = 200_000
+
+
+def _bit_counts(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in the runs of hashes that begin at ``starts``."""
+    total = np.zeros((len(starts), 64), np.int64)
+    for first in range(0, len(hashes), AT_ONCE):
+        some = hashes[first:first + AT_ONCE]
+        bits = np.unpackbits(some.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        begun = np.searchsorted(starts, [first, first + len(some) - 1], side="right")
+        runs = np.arange(begun[0] - 1, begun[1])
+        total[runs] += np.add.reduceat(bits, np.maximum(starts[runs] - first, 0), axis=0, dtype=np.int64)
+    return total
+
+
 def _fold(hashes: list[int], sizes: list[int]) -> np.ndarray:
     """A fingerprint for each run of ``sizes`` hashes: the bits set in over half of them."""
     out, sizes = np.zeros(len(sizes), np.uint64), np.array(sizes)
     some = np.flatnonzero(sizes)
     if some.size:
-        bits = np.unpackbits(np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts = np.add.reduceat(bits, (np.cumsum(sizes) - sizes)[some], axis=0, dtype=np.int64)
+        counts = _bit_counts(np.array(hashes, np.uint64), (np.cumsum(sizes) - sizes)[some])
         most = np.packbits(2 * counts > sizes[some, None], axis=1, bitorder="little")
         out[some] = most.view(np.uint64).ravel()
     return out
@@ -76,15 +90,9 @@ def fingerprint(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
     def fold(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            out, hashes, sizes = [np.zeros(0, np.uint64)], [], []
-            for text in texts:
-                own = _shingle_hashes(text.as_py(), words)
-                hashes += own
-                sizes.append(len(own))
-                if len(hashes) > AT_ONCE:
-                    out.append(_fold(hashes, sizes))
-                    hashes, sizes = [], []
-            yield pa.array(np.concatenate([*out, _fold(hashes, sizes)]).view(np.int64))
+            for some in parts(texts):
+                found = [_shingle_hashes(text.as_py(), words) for text in some]
+                yield pa.array(_fold(list(chain.from_iterable(found)), [len(own) for own in found]).view(np.int64))
 
     return F.arrow_udf(fold, "long")(text)
 

@@ -17,7 +17,7 @@ _LOWER = np.zeros(256, np.uint8)
 for _first, _last, _to in ((0x30, 0x39, 0x30), (0x41, 0x5A, 0x61), (0x61, 0x7A, 0x61), (0x80, 0xFF, 0x80)):
     _LOWER[_first:_last + 1] = np.arange(_to, _to + _last - _first + 1)
 #: Words hashed, and bytes of text handled, at once, which bounds a task's memory.
-AT_ONCE, BYTES_AT_ONCE = 100_000, 4_000_000
+AT_ONCE, BYTES_AT_ONCE = 100_000, 2_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
