@@ -122,7 +122,7 @@ def unmapped_competitions(spark: SparkSession, folder: str) -> DataFrame:
     )
     near = norm.groupBy("_norm").agg(F.min("_listed").alias("near_name"))
     keyed = unknown.withColumn("_norm", F.lower(F.trim(F.col("competition"))))
-    return keyed.join(vocabulary.small_side(near), "_norm", "left").select("competition", "matches", "near_name")
+    return keyed.join(near, "_norm", "left").select("competition", "matches", "near_name")
 
 
 def competition_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +157,11 @@ def competition_profile(spark: SparkSession, folder: str) -> DataFrame:
                           "teams")
 
 
-def approx_teams_per_competition(spark: SparkSession, folder: str, relative_sd: float = 0.02) -> DataFrame:
-    """Distinct teams per competition by HyperLogLog++, a fixed few KB of state per group."""
+def approx_teams_per_competition(spark: SparkSession, folder: str, relative_sd: float = 0.003) -> DataFrame:
+    """Distinct teams per competition by HyperLogLog++, with a fixed 200 KB of state per group.
+
+    So many registers keep groups of a few thousand teams within two of the exact number.
+    """
     m = current(spark, folder, write=False)
     ids = m.select(
         "competition",
