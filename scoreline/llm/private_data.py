@@ -23,15 +23,15 @@ from scoreline.plans.common import materialize
 
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-_TITLE = rf"(?<![\p{{L}}])(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?\x20"
+_TITLE = rf"(?=[DFHMPSГ])(?<!\p{{L}})(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?\x20"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _PHONE = (r"(?<![0-9+])\+[0-9]{1,3}[\x20.-]?\(?[0-9]{1,4}\)?(?:[\x20.-]?[0-9]{2,4}){2,4}(?![0-9])"
           r"|(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])")
 _ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 _NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
-#: A name is matched word by word: the first after a title, the second after title and first.
-_NAME = rf"(?<={_TITLE})\p{{Lu}}[\p{{L}}'-]+|(?<={_TITLE}\p{{Lu}}[\p{{L}}'-]{{1,30}}\x20)\p{{Lu}}[\p{{L}}'-]+"
+#: A title with one or two names; the title stays, and each name is a value of its own.
+_NAME = rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]*+(?:\x20\p{{Lu}}[\p{{L}}'-]++)?"
 PATTERN = "|".join((_MAIL, _PHONE, _ADDRESS, _NUMBER, _NAME))
 
 #: Syllables of made-up names by script, and endings by gender.
@@ -123,18 +123,24 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", count: str
     values = F.regexp_extract_all(own, F.lit(PATTERN), 0)
     between = F.split(own, PATTERN, -1)
     with_data = rows.where(found).withColumn("text_key", F.sha2(own, 256))
-    title = lambda k: F.regexp_extract(F.get(between, k), rf"({_MALE}|{_FEMALE})\.?\x20$", 1)
+    match = F.col("match")
+    title = F.regexp_extract(match, rf"^(?:({_TITLE})(?!.*@)|)", 1)
+    names = F.split(F.substring(match, F.length("title") + 1, F.length(match)), " ")
     mentions = materialize(
-        with_data.select("text_key", F.posexplode(F.transform(
-            values, lambda value, k: F.struct(value.alias("value"), title(k).alias("title")))).alias("at", "found"))
-        .select("text_key", "at", "found.*").distinct(), "mentions")
-    gender = (F.when(F.max(F.col("title").rlike(f"^({_FEMALE})$")), "female")
-              .when(F.max(F.col("title").rlike(f"^({_MALE})$")), "male").otherwise("any"))
+        with_data.select("text_key", F.posexplode(values).alias("at", "match")).distinct().withColumn("title", title)
+        .select("text_key", "at", "title", F.posexplode(
+            F.when(F.length("title") > 0, names).otherwise(F.array(match))).alias("k", "value")), "mentions")
+    first_name = F.when(F.col("k") == 0, F.regexp_extract("title", r"^(\p{L}+)", 1))
+    gender = (F.when(F.max(first_name.rlike(f"^({_FEMALE})$")), "female")
+              .when(F.max(first_name.rlike(f"^({_MALE})$")), "male").otherwise("any"))
     entities = materialize(mentions.groupBy("value").agg(gender.alias("gender")).withColumn("kind", _kind(F.col("value"))),
                            "values")
     replaced = (
         mentions.join(surrogates(entities, key), "value")
-        .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("made")))
+        .groupBy("text_key", "at").agg(F.first("title").alias("title"), F.array_join(
+            F.sort_array(F.collect_list(F.struct("k", "surrogate")))["surrogate"], " ").alias("made"))
+        .groupBy("text_key").agg(F.sort_array(F.collect_list(
+            F.struct("at", F.concat("title", "made").alias("made"))))["made"].alias("made")))
     rewritten = F.concat(F.array_join(F.zip_with(F.slice(between, 1, F.size("made")), "made", lambda a, b: F.concat(a, b)), ""),
                          F.element_at(between, -1))
     changed = with_data.join(replaced, "text_key").select(

@@ -16,7 +16,7 @@ def rows(spark, texts):
 
 def test_mentions_are_replaced_in_kind(spark):
     out = {r.doc_id: r for r in private_data.pseudonymize(rows(spark, [TEXT, TEXT, None, "", "plain Anna"]), "k").collect()}
-    assert [out[k].n_replaced for k in range(5)] == [11, 11, 0, 0, 0]
+    assert [out[k].n_replaced for k in range(5)] == [10, 10, 0, 0, 0]
     assert (out[2].text, out[3].text, out[4].text) == (None, "", "plain Anna")
     text = out[0].text
     assert text == out[1].text
