@@ -32,6 +32,8 @@ _ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 _NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
 #: A title with one or two names; the title stays, and each name is a value of its own.
 _NAME = rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]*+(?:\x20\p{{Lu}}[\p{{L}}'-]++)?"
+#: Every match holds a digit, an at sign or a title with a name, which is found much faster.
+_HINT, _TITLED = "[0-9@]", _TITLE + r"\p{Lu}"
 PATTERN = "|".join((_MAIL, _PHONE, _ADDRESS, _NUMBER, _NAME))
 
 #: Syllables of made-up names by script, and endings by gender.
@@ -119,7 +121,7 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", count: str
     """The documents with personal data in ``text`` replaced, and how many mentions were, in a new column ``count``."""
     rows = documents.select(F.struct(*(F.col(c) for c in documents.columns if c != count)).alias("row"))
     own = F.col("row")[text]
-    found = F.coalesce(own.rlike(PATTERN), F.lit(False))
+    found = F.coalesce((own.rlike(_HINT) | own.rlike(_TITLED)) & own.rlike(PATTERN), F.lit(False))
     values = F.regexp_extract_all(own, F.lit(PATTERN), 0)
     between = F.split(own, PATTERN, -1)
     with_data = rows.where(found).withColumn("text_key", F.sha2(own, 256))
