@@ -1,7 +1,8 @@
 """Replace personal data in texts by made-up values of the same kind.
 
 Found are mail addresses, telephone numbers, IPv4 addresses, card and account
-numbers, and names after a title.  Each distinct value gets one surrogate drawn
+numbers, and names after a title, with every further mention of such a name in
+the same text.  Each distinct value gets one surrogate drawn
 from a keyed hash, so all its mentions agree everywhere, and a rerun with the
 same key repeats it.  A surrogate keeps the format: separators, letter case,
 number of digits, and for names the script and the gender of the title.
@@ -23,15 +24,20 @@ from scoreline.plans.common import materialize
 
 _MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
-_TITLE = rf"(?=[DFHMPSГ])(?<!\p{{L}})(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?\x20"
+_TITLE = rf"(?=[DFHMPSГ])(?<!\p{{L}})(?:(?:{_MALE}|{_FEMALE}|Dr|Prof)\.?\x20)++"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _PHONE = (r"(?<![0-9+])\+[0-9]{1,3}[\x20.-]?\(?[0-9]{1,4}\)?(?:[\x20.-]?[0-9]{2,4}){2,4}(?![0-9])"
           r"|(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])")
 _ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
 _NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
-#: A title with one or two names; the title stays, and each name is a value of its own.
-_NAME = rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]*+(?:\x20\p{{Lu}}[\p{{L}}'-]++)?"
+#: A name without the 's behind it; what goes on to an at sign is a mail address.
+_WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+"
+_NO_MAIL = r"(?![A-Za-z0-9._%+-]{0,64}+@)"
+_INITIAL = r"\p{Lu}\.(?=[\x20-]?\p{Lu})"
+_FULL = rf"(?:{_INITIAL}[\x20-]?)*+{_WORD}{_NO_MAIL}"
+#: Titles with one or two names and any initials; the titles stay, and each name or initial is a value of its own.
+_NAME = rf"{_TITLE}{_FULL}(?:\x20{_FULL})?"
 #: Every match holds a digit, an at sign or a title with a name, which is found much faster.
 _HINT, _TITLED = "[0-9@]", _TITLE + r"\p{Lu}"
 PATTERN = "|".join((_MAIL, _PHONE, _ADDRESS, _NUMBER, _NAME))
@@ -77,7 +83,7 @@ def _name(value: Column, gender: Column, digest: Column, draw: Column) -> Column
                                  .otherwise(pick((*female, *male), 0)))
     made = (F.when(value.rlike(r"\p{IsCyrillic}"), parts["cyrillic"]).when(value.rlike(r"\p{IsGreek}"), parts["greek"])
             .otherwise(parts["latin"]))
-    return F.when((F.upper(value) == value) & (F.length(value) > 1), F.upper(made)).otherwise(F.initcap(made))
+    return F.when((F.upper(value) == value) & value.rlike(r"^\p{L}{2}"), F.upper(made)).otherwise(F.initcap(made))
 
 
 def surrogate(value: Column, kind: Column, gender: Column, key: str, draw: Column) -> Column:
@@ -117,21 +123,38 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     return done
 
 
+def _names(match: Column) -> Column:
+    """The names and initials in a match of ``_NAME``, or in a further mention."""
+    return F.regexp_extract_all(F.regexp_replace(match, f"^{_TITLE}", ""), F.lit(f"{_INITIAL}|{_WORD}"), 0)
+
+
+def _further(text: Column) -> Column:
+    """What to add to ``PATTERN`` to find the names behind the text's titles wherever they stand, with initials before them.
+
+    An initial alone is no mention: it may be a word, such as ``I``.
+    """
+    titled = F.regexp_extract_all(text, F.lit(_NAME), 0)
+    names = F.array_distinct(F.filter(F.flatten(F.transform(titled, _names)), lambda name: name.rlike(r"^\p{L}[^.]")))
+    pattern = F.concat(F.lit(rf"|(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?:{_INITIAL}[\x20-]?)*+(?:"), F.array_join(names, "|"),
+                       F.lit(rf")(?![\p{{L}}\p{{M}}]){_NO_MAIL}"))
+    return F.when(text.rlike(_TITLED) & (F.size(names) > 0), pattern).otherwise("")
+
+
 def pseudonymize(documents: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """The documents with personal data in ``text`` replaced, and how many mentions were, in a new column ``count``."""
     rows = documents.select(F.struct(*(F.col(c) for c in documents.columns if c != count)).alias("row"))
     own = F.col("row")[text]
     found = F.coalesce((own.rlike(_HINT) | own.rlike(_TITLED)) & own.rlike(PATTERN), F.lit(False))
-    values = F.regexp_extract_all(own, F.lit(PATTERN), 0)
-    between = F.split(own, PATTERN, -1)
-    with_data = rows.where(found).withColumn("text_key", F.sha2(own, 256))
+    pattern = F.concat(F.lit(PATTERN), "further")
+    values = F.regexp_extract_all(own, pattern, 0)
+    between = F.split(own, pattern, -1)
+    with_data = rows.where(found).select("row", F.sha2(own, 256).alias("text_key"), _further(own).alias("further"))
     match = F.col("match")
-    title = F.regexp_extract(match, rf"^(?:({_TITLE})(?!.*@)|)", 1)
-    names = F.split(F.substring(match, F.length("title") + 1, F.length(match)), " ")
+    title = F.regexp_extract(match, f"^(?:({_TITLE})|)", 1)
     mentions = materialize(
         with_data.select("text_key", F.posexplode(values).alias("at", "match")).distinct().withColumn("title", title)
         .select("text_key", "at", "title", F.posexplode(
-            F.when(F.length("title") > 0, names).otherwise(F.array(match))).alias("k", "value")), "mentions")
+            F.when(match.rlike("[0-9@]"), F.array(match)).otherwise(_names(match))).alias("k", "value")), "mentions")
     first_name = F.when(F.col("k") == 0, F.regexp_extract("title", r"^(\p{L}+)", 1))
     gender = (F.when(F.max(first_name.rlike(f"^({_FEMALE})$")), "female")
               .when(F.max(first_name.rlike(f"^({_MALE})$")), "male").otherwise("any"))

@@ -28,6 +28,20 @@ def test_mentions_are_replaced_in_kind(spark):
     assert shape[5] == shape[6] and shape[4] == shape[8]
 
 
+def test_further_mentions_stacked_titles_and_initials(spark):
+    texts = ["Frau Anna Becker called. Becker said Anna's Beckerei is shut.", "Prof. Dr. Müller, Müller", "Becker and Müller",
+             "Mr. J. Smith's car: I saw J. Smith, Smith-Jones and J.", "Mr. I. O’Neil and I", "Mr John F. Kennedy",
+             "Frau Émilie. Émilie-07@mail.example.com", "Herr Becker.Karl@mail.example.com"]
+    found = [r.text for r in private_data.pseudonymize(rows(spark, texts), "k").orderBy("doc_id").collect()]
+    word = r"([A-Z][a-z]+)"
+    shapes = [rf"Frau {word} {word} called\. \2 said \1's Beckerei is shut\.", rf"Prof\. Dr\. {word}, \1", "Becker and Müller",
+              rf"Mr\. {word} {word}'s car: I saw \1 \2, \2-Jones and J\.", rf"Mr\. {word} {word} and I", rf"Mr {word} {word} {word}",
+              rf"Frau {word}\. É\S+@example\.\w+", r"Herr \S+@example\.\w+"]
+    for text, shape in zip(found, shapes, strict=True):
+        assert re.fullmatch(shape, text), text
+    assert not any(re.search("Anna|Smith|Neil|John|Kennedy|Karl", text) for text in found)
+
+
 def test_another_key_gives_other_surrogates(spark):
     a, b = (private_data.pseudonymize(rows(spark, [TEXT]), key).first().text for key in "ab")
     assert a != b
