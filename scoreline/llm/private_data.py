@@ -29,8 +29,24 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _PHONE = (r"(?<![0-9+])\+[0-9]{1,3}[\x20.-]?\(?[0-9]{1,4}\)?(?:[\x20.-]?[0-9]{2,4}){2,4}(?![0-9])"
           r"|(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?![0-9])")
+#: Telephone numbers without a country code, as written in France, Germany and Britain, Spain, and the United States.
+#: Separators are alike within a number, which keeps dates with a time out.
+_PAIRS = "|".join(rf"(?:{mark}[0-9]{{2}}){{4}}" for mark in (r"\x20", r"\.", "-", ""))
+_NATIONAL = (r"(?=[(0-9])(?<![0-9])(?<![0-9][.,])(?:"
+             rf"0[1-9](?:{_PAIRS})"
+             r"|(?=\(?0(?:[\x20()/-]{0,3}[0-9]){8})(?:\(0[1-9][0-9]{1,4}\)\x20?|0[1-9][0-9]{1,4}(?:\x20?[/-]\x20?|\x20))"
+             r"(?:[0-9]{2,4}(?:[\x20-][0-9]{2,5}){1,3}|[0-9]{5,8})"
+             r"|0[1-9][0-9]{7,10}"
+             r"|(?![0-9]{3}\x20[0-9]{3}\x20000)[6-9][0-9]{2}(?:(?:[\x20-][0-9]{2}){3}|(?:[\x20-][0-9]{3}){2}|[0-9]{6})"
+             r"|9[0-9]\x20[0-9]{3}(?:\x20[0-9]{2}){2}"
+             r"|[0-9]{3}[\x20.][0-9]{3}[\x20.][0-9]{4}"
+             r")(?![0-9]|[.,][0-9])")
+#: An international account number: after the first group, which can name a bank, groups apart have a digit.
+_ACCOUNT = (r"(?=[A-Z]{2}[0-9]{2})(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+            r"|(?=(?:[\x20-]?[A-Z0-9]){11})[\x20-][A-Z0-9]{4}(?:[\x20-](?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}"
+            r"(?:[\x20-](?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])"
-_NUMBER = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
+_NUMBER = r"(?<![0-9])(?:[0-9]{13,34}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
 #: A name without the 's behind it; what goes on to an at sign is a mail address.
 _WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-](?!s(?!\p{L}))[\p{L}\p{M}]++)*+"
 _NO_MAIL = r"(?![A-Za-z0-9._%+-]{0,64}+@)"
@@ -40,7 +56,7 @@ _FULL = rf"(?:{_INITIAL}[\x20-]?)*+{_WORD}{_NO_MAIL}"
 _NAME = rf"{_TITLE}{_FULL}(?:\x20{_FULL})?"
 #: Every match holds a digit, an at sign or a title with a name, which is found much faster.
 _HINT, _TITLED = "[0-9@]", _TITLE + r"\p{Lu}"
-PATTERN = "|".join((_MAIL, _PHONE, _ADDRESS, _NUMBER, _NAME))
+PATTERN = "|".join((_MAIL, _ACCOUNT, _PHONE, _NATIONAL, _ADDRESS, _NUMBER, _NAME))
 
 #: Syllables of made-up names by script, and endings by gender.
 _SYLLABLES = {
@@ -54,9 +70,9 @@ _SYLLABLES = {
 
 
 def _kind(value: Column) -> Column:
-    return (F.when(value.contains("@"), "mail").when(value.rlike(r"^\p{L}"), "name")
+    return (F.when(value.contains("@"), "mail").when(~value.rlike("[0-9]"), "name")
             .when(value.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "address")
-            .when(value.rlike(r"^[0-9]{4}.?[0-9]{4}"), "number").otherwise("phone"))
+            .when(value.rlike(r"^(?:[A-Z]|[1-9][0-9]{3}.?[0-9]{4})"), "number").otherwise("phone"))
 
 
 def _byte(digest: Column, k: int) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoreline.llm import private_data
@@ -42,6 +43,34 @@ def test_further_mentions_stacked_titles_and_initials(spark):
     assert not any(re.search("Anna|Smith|Neil|John|Kennedy|Karl", text) for text in found)
 
 
+@pytest.fixture(scope="module")
+def replaced(spark):
+    """Replaces the personal data in all numbers of the tests below at once."""
+    texts = [f"a {value}, b" for value in (*ACCOUNTS, *PHONES, *PLAIN)]
+    found = private_data.pseudonymize(rows(spark, texts), "k").orderBy("doc_id").collect()
+    return {text[2:-3]: r.text for text, r in zip(texts, found, strict=True)}
+
+
+ACCOUNTS = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "FR76 3000 6000 0112 3456 7890 189", "FR7630006000011234567890189",
+            "ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332", "GB29 NWBK 6016 1331 9268 19", "21000418450200051332"]
+PHONES = ["01 23 45 67 89", "01.23.45.67.89", "0123456789", "0171 2345678", "0171/2345678", "(030) 123456", "030 12 34 56 78",
+          "01712345678", "020 7946 0958", "07700 900123", "612 34 56 78", "612 345 678", "612345678", "91 234 56 78", "555 123 4567"]
+PLAIN = ["01.02.2023 12:30", "2023-01-02 10:11", "600 000 000", "0.0123456789", "1,234,567", "AB12 CD", "12 345 678", "3.14159265358"]
+
+
+@pytest.mark.parametrize("value", [*ACCOUNTS, *PHONES])
+def test_account_and_telephone_numbers(replaced, value):
+    shape = re.sub("[A-Z]", "[A-Z]", re.sub("[0-9]", r"\\d", re.escape(value)))
+    assert re.fullmatch(f"a {shape}, b", replaced[value]), replaced[value]
+    assert not set(re.findall("[A-Z0-9]{5,}", value)) & set(re.findall("[A-Z0-9]{5,}", replaced[value]))
+    assert value not in replaced[value]
+
+
+@pytest.mark.parametrize("value", PLAIN)
+def test_other_numbers_stay(replaced, value):
+    assert replaced[value] == f"a {value}, b"
+
+
 def test_another_key_gives_other_surrogates(spark):
     a, b = (private_data.pseudonymize(rows(spark, [TEXT]), key).first().text for key in "ab")
     assert a != b
