@@ -32,13 +32,23 @@ class Rule:
         return f"{self.kind}-{sha256(repr(self).encode()).hexdigest()[:12]}"
 
 
-#: In the order in which findings with the same start are listed.  The shortest
-#: length is part of a pattern where the pattern can match only whole runs.
+_KEY_NAME = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+#: What separates lines of a key: white space, also written as \\n in a string, and marks of quotes and comments.
+_KEY_GAP = r"""(?:\s|\\[nrt]|["'>#,])"""
+#: A private key up to its END line, whatever is between.  Without an END line, up to the end of the base64 lines: long
+#: runs anywhere, then at most two short lines, which have nothing else in them.
+_KEY = (rf"-----BEGIN {_KEY_NAME}(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END {_KEY_NAME}"
+        rf"|(?:{_KEY_GAP}*+(?:(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+|[A-Za-z0-9+/=]{{20,}}+))*+"
+        r"""(?:(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t\r]*+(?:\n|\\|["']|\z))){0,2}+)""")
+
+#: In the order in which findings with the same start are listed, and in which they are replaced: keys come first, as
+#: another rule could take away their BEGIN.  The shortest length is part of a pattern where the pattern can match only
+#: whole runs.
 RULES = (
+    Rule("key_block", _KEY),
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("key_block", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 PLACEHOLDER = "[secret]"

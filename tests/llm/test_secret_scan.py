@@ -57,6 +57,29 @@ def test_redaction_leaves_no_finding_and_clean_texts_alone(spark):
         assert found[k] == text if not expected(text) else not expected(found[k])
 
 
+def test_nothing_of_a_private_key_is_left(spark):
+    # Made up for the test: no key has these letters.
+    line, last = "MIIEmadeUp+/" * 5 + "Key0", "madeUpEnd0=="
+    body = "\n".join([*[line] * 30, last])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    whole = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\n{end}"
+    cases = {
+        f"a {whole} b": "a [secret] b", f"a\n{whole}\n{whole}\nb": "a\n[secret]\n[secret]\nb",
+        f'secret="{whole}" b': 'secret="[secret]" b',
+        'a "' + whole.replace("\n", "\\n") + '\\n" b': 'a "[secret]\\n" b',
+        f"a {begin}\n{body}\nThis is text.": "a [secret]\nThis is text.", f"a {begin}\n{body}": "a [secret]",
+        f"a {begin} starts a key.": "a [secret] starts a key.",
+        f"a {begin}\n{body}\n\nText.\n{whole} b": "a [secret]\n\nText.\n[secret] b",
+        whole.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"): "[secret]",
+        f"{begin}\n" + f"{line}\n" * 20_000 + f"- - -\n{end} b": "[secret] b",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    ledger = secret_scan.scan(rows)
+    found = {r.doc_id: r.text for r in secret_scan.redact_documents(rows, ledger).collect()}
+    assert found == dict(enumerate(cases.values()))
+    assert ("key_block", 2, 2 + len(whole)) in spans(spark, ledger, rows)[0]
+
+
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.secret_report(rows, secret_scan.scan(rows)).collect() == []
