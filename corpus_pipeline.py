@@ -16,8 +16,7 @@ from scoreline.plans.common import materialize
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in one of the languages that the labelled documents have."""
-    model = language_id.train(docs, "text", "lang")
-    return docs.where(model.predict(spark, F.col("text"))["language"] != language_id.UNDETERMINED)
+    return language_id.known(docs, "text", "lang")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

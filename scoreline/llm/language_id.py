@@ -8,6 +8,10 @@ look up their rows of the table and the rows are summed per text.
 Case is ignored and so is everything but letters.  A text without a letter, a
 missing text, and any text before something was learned are ``und``, score 0.
 A tie goes to the language first in the alphabet.
+
+The likeliest language can still be a wrong one: a text may be in a language that
+was not learned, or in none.  ``known`` tells such texts by how well their
+n-grams fit, compared with labelled texts that were held out from training.
 """
 
 from __future__ import annotations
@@ -23,6 +27,11 @@ UNDETERMINED = "und"
 BUCKETS, LONGEST_NGRAM = 1 << 16, 3
 #: Characters handled at once, which bounds a task's memory.
 AT_ONCE = 500_000
+#: One labelled text in so many is held out to see how well texts of a language fit.
+HELD_OUT = 5
+#: A text is of no known language if its fit is this many times as far below the median of held-out texts as their 5%
+#: quantile is.  Texts with few letters vary more: with ``FEW`` of them, the distance grows by the root of two.
+FARTHEST, FEW = 8, 100
 
 _LETTER: list[np.ndarray] = []
 
@@ -91,16 +100,22 @@ class LanguageModel:
     def __init__(self, languages: list[str], table: np.ndarray, prior: np.ndarray):
         self.languages, self.table, self.prior = languages, table, prior
 
-    def score(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+    def _totals(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and the letters in each text."""
         ngrams, letters = _ngrams(texts)
         total = np.tile(self.prior, (len(texts), 1))
         some = np.flatnonzero(letters)
-        if not some.size or not self.languages:
+        if some.size and self.languages:
+            starts = (np.cumsum(letters) - letters)[some]
+            for row in ngrams:
+                total[some] += np.add.reduceat(self.table[row], starts, axis=0, dtype=np.float64)
+        return total, letters
+
+    def score(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its posterior probability."""
+        total, letters = self._totals(texts)
+        if not letters.any() or not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        starts = (np.cumsum(letters) - letters)[some]
-        for row in ngrams:
-            total[some] += np.add.reduceat(self.table[row], starts, axis=0, dtype=np.float64)
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         best = odds.argmax(axis=1)
         return ([self.languages[k] if n else UNDETERMINED for k, n in zip(best, letters)],
@@ -118,6 +133,25 @@ class LanguageModel:
 
         return F.arrow_udf(predict, "language string, score double")(text)
 
+    def fit(self, spark: SparkSession, text: Column) -> Column:
+        """Column of structs ``language, fit, letters``: the mean log-probability of an n-gram in the likeliest language."""
+        shared = spark.sparkContext.broadcast(self)
+
+        def fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for group in _grouped(texts):
+                    model = shared.value
+                    total, letters = model._totals(group)
+                    best = total.argmax(axis=1) if model.languages else np.zeros(len(group), np.int64)
+                    some = (letters > 0) & bool(model.languages)
+                    mean = np.zeros(len(group))
+                    mean[some] = (total - model.prior)[some, best[some]] / (LONGEST_NGRAM * letters[some])
+                    yield pa.StructArray.from_arrays(
+                        [pa.array([model.languages[k] if s else None for k, s in zip(best, some)], pa.string()),
+                         pa.array(mean), pa.array(letters.astype(np.int64))], ["language", "fit", "letters"])
+
+        return F.arrow_udf(fit, "language string, fit double, letters long")(text)
+
 
 def train(labelled: DataFrame, text: str, language: str, rows_per_language: int = 20_000) -> LanguageModel:
     """Fit on the rows that have both columns, on about ``rows_per_language`` of them where a language has more.
@@ -146,6 +180,30 @@ def train(labelled: DataFrame, text: str, language: str, rows_per_language: int
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32), np.log(prior / prior.sum()))
 
 
+def known(documents: DataFrame, text: str, language: str) -> DataFrame:
+    """The documents whose text is in one of the languages that the labelled ones have.
+
+    A language without held-out texts has no bound, so all texts that are likeliest in it stay.
+    """
+    spark = documents.sparkSession
+    held_out = F.pmod(F.xxhash64(text), F.lit(HELD_OUT)) == 0
+    labelled = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
+    model = train(labelled.where(~held_out), text, language)
+    if not model.languages:
+        model = train(labelled, text, language)
+    fits = labelled.where(held_out).select(model.fit(spark, F.col(text)).alias("found")).select("found.*").dropna()
+    usual = fits.groupBy("language").agg(F.percentile_approx("fit", [0.05, 0.5]).alias("fit")).collect()
+    found = F.col("found")
+    least = F.lit(float("-inf"))
+    for row in usual:
+        low, middle = row["fit"]
+        if low < middle:
+            far = F.sqrt(1 + FEW / found["letters"]) * (FARTHEST * (middle - low))
+            least = F.when(found["language"] == row["language"], middle - far).otherwise(least)
+    rows = documents.select(F.struct("*").alias("row"), model.fit(spark, F.col(text)).alias("found"))
+    return rows.where(found["language"].isNotNull() & (found["fit"] >= least)).select("row.*")
+
+
 def held_out_predictions(documents: DataFrame) -> DataFrame:
     """Predict every document's language with a model that never saw a third of them, marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

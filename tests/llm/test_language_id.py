@@ -1,6 +1,7 @@
 """Languages are told apart on texts that were not learned."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,27 @@ def test_texts_without_letters_are_undetermined(spark):
     assert long.select(model.predict(spark, F.col("text"))["language"]).first()[0] == "en"
 
 
+def test_texts_of_no_known_language_go(spark):
+    # Sentences and gibberish are made up for the test.
+    pick = random.Random(1)
+    words = {"en": "the house and garden with old trees which they bought from her mother this winter because nobody else wanted it",
+             "de": "das Haus und der Garten mit alten Bäumen die wir von seiner Mutter kauften weil niemand sonst danach fragte"}
+    text = lambda lang: " ".join(pick.choices(words[lang].split(), k=pick.randint(5, 60)))
+    clean = [(text(lang), lang if k % 4 else None) for k in range(400) for lang in words]
+    letters = lambda alphabet: "".join(pick.choices(alphabet, k=200))
+    other = [letters("abcdefghijklmnopqrstuvwxyz "), letters("qxzjkvwpy "), "Привет, как дела сегодня у вас дома",
+             "Rząd ogłosił nową ustawę o ochronie danych osobowych w szkołach", "12 %", "", None]
+    rows = spark.createDataFrame([*clean, *((t, None) for t in other)], "text string, lang string")
+    kept = language_id.known(rows, "text", "lang")
+    assert kept.columns == rows.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(t for t, _ in clean)
+
+
+def test_clean_documents_stay(spark, data_root):
+    docs = jobs.documents(spark, os.path.join(data_root, "sf0.01")).where("n_chars > 20")
+    assert language_id.known(docs, "text", "lang").count() == docs.count()
+
+
 def test_nothing_learned(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     model = language_id.train(empty, "text", "lang")
