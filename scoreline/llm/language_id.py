@@ -156,10 +156,11 @@ class LanguageModel:
 def train(labelled: DataFrame, text: str, language: str, rows_per_language: int = 20_000) -> LanguageModel:
     """Fit on the rows that have both columns, on about ``rows_per_language`` of them where a language has more.
 
-    Which rows those are depends only on their texts.
+    Repeated rows count once.  Which rows are drawn depends only on their texts.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    sizes = {row["language"]: row["count"] for row in rows.groupBy("language").count().collect()}
+    sizes = {row["language"]: row["count"] for row in rows.groupBy("language").agg(
+        F.count_distinct(F.xxhash64("text")).alias("count")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     large = {name: rows_per_language / size for name, size in sizes.items() if size > rows_per_language}
@@ -167,7 +168,7 @@ def train(labelled: DataFrame, text: str, language: str, rows_per_language: int
         share = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))[F.col("language")]
         drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
         rows = rows.where(drawn < F.coalesce(share, F.lit(1.0)))
-    counted = (rows.mapInArrow(_count, "language string, bucket int, n long")
+    counted = (rows.distinct().mapInArrow(_count, "language string, bucket int, n long")
                .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["language"].unique())
     counts = np.ones((BUCKETS, len(languages)))

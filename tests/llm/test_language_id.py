@@ -61,3 +61,13 @@ def test_large_languages_are_sampled_by_text(spark):
     prior = lambda model: model.table
     assert (prior(language_id.train(rows, "text", "lang", 500)) == prior(
         language_id.train(rows.repartition(5), "text", "lang", 500))).all()
+
+
+def test_copies_of_a_text_count_once(spark):
+    once = spark.range(20).select(F.concat(F.lit("die Katze "), F.repeat(F.lit("und noch "), F.col("id").cast("int"))).alias("text"),
+                                  F.lit("de").alias("lang"))
+    english = spark.createDataFrame([("the cat", "en")], once.schema)
+    copies = once.crossJoin(spark.range(300)).select("text", "lang").unionByName(english)
+    found, plain = language_id.train(copies, "text", "lang", 20), language_id.train(once.unionByName(english), "text", "lang")
+    assert found.languages == plain.languages == ["de", "en"]
+    assert (found.table == plain.table).all() and (found.prior == plain.prior).all()
