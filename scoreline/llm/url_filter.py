@@ -3,7 +3,9 @@
 Trust flows from hosts whose pages the rules allow to the hosts they link to;
 distrust flows from hosts whose pages the rules block back to the hosts that
 link to them.  Both are personalised PageRanks over links between hosts,
-computed together, one join and one aggregation a step.  A host is blocked if
+computed together, one join and one aggregation a step, until no score changes
+by more than a small share of itself.  So every host that links lead to has a
+score, however far it is.  A host is blocked if
 it has clearly more distrust than trust.
 
 A missing URL, or one without ``://``, has an empty host and path and is allowed.
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 
 from scoreline.plans.common import materialize
 
-#: Share of a score that is passed on along links in a step, and the number of steps.
-DAMPING, STEPS = 0.85, 20
+#: Share of a score that is passed on along links in a step.
+DAMPING = 0.85
+#: The steps end when each host's score changes by no more than this share of it; looked at after every few steps.
+TOLERANCE, STEPS_AT_ONCE = 0.001, 5
 #: A host is blocked from this share of distrust in its trust and distrust on.
 BLOCK_FROM = 0.75
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -78,14 +82,17 @@ def host_scores(judged: DataFrame, links: DataFrame) -> DataFrame:
     mass = seeds.groupBy("kind").agg(F.sum("score").alias("mass"))
     seeds = materialize(seeds.join(F.broadcast(mass), "kind").select(
         "kind", "host", (F.col("score") / F.col("mass")).alias("score")), "seed-hosts")
-    restart = seeds.withColumn("score", F.col("score") * (1 - DAMPING))
-    scores = seeds
-    for step in range(1, STEPS + 1):
-        passed = scores.join(edges, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score"))
-        scores = restart.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 5 == 0:
-            scores = materialize(scores, "host-scores")
+    restart = seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score"), F.lit(0.0).alias("change"))
+    # What a step adds to a score is what the step before added elsewhere, passed on.
+    scores = restart.withColumn("change", F.col("score"))
+    while not scores.where(F.col("change") > TOLERANCE * F.col("score")).isEmpty():
+        for _ in range(STEPS_AT_ONCE):
+            passed = scores.join(edges, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"),
+                *((F.col(c) * F.col("share") * DAMPING).alias(c) for c in ("score", "change")))
+            scores = restart.unionByName(passed).groupBy("kind", "host").agg(
+                *(F.sum(c).alias(c) for c in ("score", "change")))
+        scores = materialize(scores, "host-scores")
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

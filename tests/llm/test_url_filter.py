@@ -29,6 +29,13 @@ def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
     assert found == {"bad.net": "block", "spam.org": "block", "good.com": "allow", "friend.org": "allow", "far.org": "block"}
 
 
+def test_hosts_far_from_blocked_hosts_are_blocked(spark):
+    chain = ["bad.net", *(f"h{k}.org" for k in range(27))]
+    links = spark.createDataFrame(list(zip(chain[1:], chain)), "source string, target string")
+    found = url_filter.judge(pages(spark, [f"http://{host}/" for host in chain]), links, RULES).collect()
+    assert {r.verdict for r in found} == {"block"}
+
+
 def test_links_between_hosts(spark):
     html = """<a href="http://B.org/x">.<a HREF='//c.org'>.<a href=/own><a href="https://a.org/2"><a href="mailto:x@y.org">"""
     rows = spark.createDataFrame([("http://a.org/", html), (None, html), ("http://a.org/", None)], "url string, html string")
