@@ -25,3 +25,9 @@ def test_likeness_tells_how_much_is_shared(spark):
     row = spark.createDataFrame([(first + "\n" + second, first + "\n" + words(4, 500), other)], "a string, b string, c string")
     near, far = row.select(likeness(fingerprint("a"), fingerprint("b")), likeness(fingerprint("a"), fingerprint("c"))).first()
     assert 0.3 < near < 0.7 and far < 0.25
+
+
+def test_likeness_of_long_texts_that_repeat_a_line(spark):
+    row = spark.range(1).select(F.repeat(F.lit("the same line again\n"), 60_000).alias("a"),
+                                F.repeat(F.lit("the same line again\n"), 30_000).alias("b"))
+    assert row.select(likeness(fingerprint("a"), fingerprint("b"))).first()[0] > 0.99
