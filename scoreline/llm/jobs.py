@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreline.llm import byte_bpe, decontamination, language_id, private_data, secret_scan, simhash
+from scoreline.llm import (byte_bpe, decontamination, language_id, private_data, repeated_passages, secret_scan, simhash,
+                           token_alignment)
 from scoreline.plans.common import materialize
 
 
@@ -19,6 +20,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The sentence-piece model that the byte-level vocabulary is aligned with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids, decode them again, and report digests of both."""
     return byte_bpe.round_trip_digests(documents(spark, folder), byte_bpe.Tokenizer(spark, rank_file()))
@@ -49,3 +55,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is benchmark text."""
     return decontamination.contamination_report(
         documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document."""
+    return token_alignment.alignment_report(
+        documents(spark, folder), token_alignment.TokenizerPair(rank_file(), piece_model()))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return repeated_passages.repeat_report(documents(spark, folder))

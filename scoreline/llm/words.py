@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 _LOWER = np.zeros(256, np.uint8)
 for _first, _last, _to in ((0x30, 0x39, 0x30), (0x41, 0x5A, 0x61), (0x61, 0x7A, 0x61), (0x80, 0xFF, 0x80)):
     _LOWER[_first:_last + 1] = np.arange(_to, _to + _last - _first + 1)
+#: The same for words that end at white space alone and keep their case: a value of its own for every other byte.
+BETWEEN_SPACES = np.zeros(256, np.uint8)
+BETWEEN_SPACES[[byte for byte in range(256) if not bytes([byte]).isspace()]] = np.arange(1, 251)
 #: Words hashed, and bytes of text handled, at once, which bounds a task's memory.
 AT_ONCE, BYTES_AT_ONCE = 100_000, 2_000_000
 
@@ -44,12 +47,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, breaks: np.ndarray, letters: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word and the number of words before each break; no word spans a break.
 
-    ``breaks`` are ascending positions in ``data`` that include its end.
+    ``breaks`` are ascending positions in ``data`` that include its end.  ``letters`` has a value for each byte, 0 for
+    those between words.
     """
-    lower = _LOWER[data]
+    lower = letters[data]
     inside = np.append(lower > 0, False)
     before = np.concatenate([[False], inside[:-1]])
     before[breaks] = False
@@ -72,3 +76,13 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total * np.uint64(0xD6E8FEB86659FD93) + words[k:k + count]
     return mix(total)
+
+
+def winnowed(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """For each position in ``at``, that of the smallest of the ``n`` hashes from there on; among equal ones the last."""
+    best, place = hashes[at].copy(), at.copy()
+    for k in range(1, n):
+        smaller = hashes[at + k] <= best
+        best = np.where(smaller, hashes[at + k], best)
+        place = np.where(smaller, at + k, place)
+    return place
