@@ -3,13 +3,15 @@
 Of every six neighbouring runs of five words the one with the smallest hash is
 kept, on both sides by the same rule.  Ten equal words hold six such runs, so
 any span of ten or more words that a document shares with a benchmark item
-shares a kept run too.  Kept runs of both sides are joined and each hit is
-extended over the words around it; it counts if at least ten words agree.
-An item of fewer than ten words has to occur whole, and is looked up by the
-hash of all its words.
-
-Before the shuffle, runs of the documents that no item can have are dropped by
-a bitmap of the items' hashes.  Its size is fixed; a larger benchmark lets more
+shares a kept run too.  Only kept runs that the benchmark has are extended: to
+the windows of ten words that chose them.  Both sides are joined on the hashes
+of the run and of the window around it, so a phrase that very many texts and
+items have in common costs each text a row and not each pair.  Windows that
+overlap add up to the whole passage.  An item of fewer than ten words has to
+occur whole, and is looked up by the hash of all its words.
+
+Runs of the documents that no item can have are dropped before the shuffle by a
+bitmap of the items' hashes.  Its size is fixed; a larger benchmark lets more
 runs pass, and the join sorts them out.
 
 Missing texts have no words.  Copies of a text are searched once each and
@@ -25,32 +27,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.llm.words import ngram_hashes, parts, utf8, word_hashes
+from scoreline.llm.words import ngram_hashes, parts, utf8, winnowed, word_hashes
 from scoreline.plans.common import materialize
 
 #: Words that must agree in a row, and words in a run that is hashed.
 WINDOW, RUN = 10, 5
-#: Words before and behind a run that may belong to a window around it.
-AROUND = WINDOW - RUN
 BITMAP_BITS = 22
 
-_RUNS = "n_words long, runs array<struct<size int, hash long, at int, around array<long>>>"
-
-
-def _kept(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Positions of the smallest hash in each window of runs; among equal ones the last."""
-    best, place = hashes[at].copy(), at.copy()
-    for k in range(1, WINDOW - RUN + 1):
-        smaller = hashes[at + k] <= best
-        best = np.where(smaller, hashes[at + k], best)
-        place = np.where(smaller, at + k, place)
-    chosen = np.zeros(len(hashes), bool)
-    chosen[place] = True
-    return np.flatnonzero(chosen)
+_WINDOWS = "n_words long, windows array<struct<size int, run long, window long, at int>>"
+_SAME = ["size", "run", "window"]
 
 
-def _runs(texts: pa.Array, short: list[int] | None, passes: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
-    """Number of words and the kept runs of each text, those that ``passes`` lets through.
+def _windows(texts: pa.Array, short: list[int] | None, passes: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """Number of words and the windows of each text, those with a kept run that ``passes`` lets through.
 
     ``short``: sizes under ten to hash at every position; None: texts are
     benchmark items, of which those under ten words are hashed whole.
@@ -59,51 +48,43 @@ def _runs(texts: pa.Array, short: list[int] | None, passes: Callable[[np.ndarray
     words, first = word_hashes(data, breaks)
     counts, end = np.diff(first), np.repeat(first[1:], np.diff(first))
     every = np.arange(len(words))
-    found = []
-    if len(words) >= WINDOW:
-        hashes = ngram_hashes(words, RUN)
-        kept = _kept(hashes, every[every + WINDOW <= end])
-        kept = kept[passes(hashes[kept])]
-        found.append((kept, np.full(len(kept), WINDOW), hashes[kept]))
+    found = [(every[:0], every[:0], words[:0], words[:0])]
+    at = every[every + WINDOW <= end]
+    if len(at):
+        runs = ngram_hashes(words, RUN)
+        runs = runs[winnowed(runs, at, WINDOW - RUN + 1)]
+        some = passes(runs)
+        found.append((at[some], np.full(int(some.sum()), WINDOW), runs[some], ngram_hashes(words, WINDOW, at[some])))
     for size in range(1, WINDOW) if short is None else short:
-        at = every[every + size <= end]
-        if short is None:
-            at = first[:-1][counts == size]
-        if len(at):
-            hashes = ngram_hashes(words, size)[at]
-            some = passes(hashes)
-            found.append((at[some], np.full(int(some.sum()), size), hashes[some]))
-    at, size, hashes = map(np.concatenate, zip((every[:0], every[:0], words[:0]), *found))
+        at = first[:-1][counts == size] if short is None else every[every + size <= end]
+        hashes = ngram_hashes(words, size, at)
+        some = passes(hashes)
+        found.append((at[some], np.full(int(some.sum()), size), hashes[some], hashes[some]))
+    at, size, run, window = map(np.concatenate, zip(*found))
     order = np.argsort(at, kind="stable")
-    at, size, hashes = at[order], size[order], hashes[order]
-    text = np.searchsorted(first, at, side="right") - 1
-    # Words around each run; zero where the text ends.
-    near = at[:, None] + np.arange(-AROUND, WINDOW)
-    inside = (near >= first[text, None]) & (near < first[text + 1, None]) & (size[:, None] == WINDOW)
-    around = np.where(inside, words[np.clip(near, 0, max(0, len(words) - 1))], np.uint64(0)) if len(at) else near
-    offsets = pa.array(np.arange(len(at) + 1) * near.shape[1], pa.int32())
-    runs = pa.StructArray.from_arrays(
-        [pa.array(size, pa.int32()), pa.array(hashes.view(np.int64)), pa.array(at - first[text], pa.int32()),
-         pa.ListArray.from_arrays(offsets, pa.array(around.astype(np.uint64).view(np.int64).ravel()))],
-        ["size", "hash", "at", "around"])
+    text = np.searchsorted(first, at[order], side="right") - 1
+    rows = pa.StructArray.from_arrays(
+        [pa.array(size[order], pa.int32()), pa.array(run[order].view(np.int64)), pa.array(window[order].view(np.int64)),
+         pa.array(at[order] - first[text], pa.int32())], [*_SAME, "at"])
     owned = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
-    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.ListArray.from_arrays(owned, runs)],
-                                      ["n_words", "runs"])
+    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.ListArray.from_arrays(owned, rows)],
+                                      ["n_words", "windows"])
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
-def benchmark_runs(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """The runs to look for: ``item, size, hash, at, around``."""
+def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
+    """The windows to look for, ``size, run, window``, each with its ``items``: their ids as sorted strings."""
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for some in parts(texts):
-                yield _runs(some, None, lambda hashes: np.ones(len(hashes), bool))
+                yield _windows(some, None, lambda hashes: np.ones(len(hashes), bool))
 
-    return benchmark.select(F.col(item).alias("item"), F.inline(F.arrow_udf(cut, _RUNS)(text)["runs"])).distinct()
+    windows = benchmark.select(F.col(item).cast("string").alias("item"), F.inline(F.arrow_udf(cut, _WINDOWS)(text)["windows"]))
+    return windows.groupBy(*_SAME).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -112,8 +93,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, keep: tuple[s
     ``items`` are the distinct ids, as sorted strings, of the items with such windows; ``text_key``, the SHA-256 of
     the text, is equal for copies and null for a missing text.
     """
-    wanted = materialize(benchmark_runs(benchmark), "benchmark-runs")
-    slots = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
+    wanted = materialize(benchmark_windows(benchmark), "benchmark-windows")
+    slots = F.shiftrightunsigned("run", 64 - BITMAP_BITS)
     present = np.zeros(1 << BITMAP_BITS, bool)
     present[wanted.select(slots.alias("slot")).distinct().toPandas()["slot"]] = True
     short = [row["size"] for row in wanted.where(F.col("size") < WINDOW).select("size").distinct().collect()]
@@ -123,31 +104,22 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, keep: tuple[s
         known = np.unpackbits(shared.value).view(bool)
         for texts in batches:
             for some in parts(texts):
-                yield _runs(some, short, lambda hashes: known[_slot(hashes)])
+                yield _windows(some, short, lambda hashes: known[_slot(hashes)])
 
     scanned = materialize(
         documents.select(*(F.col(c).alias(f"keep_{c}") for c in keep), F.sha2("text", 256).alias("text_key"),
-                         F.arrow_udf(cut, _RUNS)("text").alias("found"))
-        .select("*", "found.n_words", "found.runs").drop("found"), "document-runs")
-    runs = scanned.where(F.size("runs") > 0).select("text_key", F.inline("runs")).distinct()
-    pairs = runs.join(wanted.withColumnRenamed("around", "item_around").drop("at"), ["size", "hash"])
-    same = F.zip_with("around", "item_around", lambda a, b: (a == b) & (a != 0))
-    # How many words agree without a gap, before and behind the run.
-    behind = F.array_position(F.concat(F.slice(same, WINDOW + 1, AROUND), F.array(F.lit(False))), False) - 1
-    before = F.array_position(F.concat(F.reverse(F.slice(same, 1, AROUND)), F.array(F.lit(False))), False) - 1
-    whole = F.forall(F.slice(same, AROUND + 1, RUN), lambda x: x)
-    long = F.col("size") == WINDOW
-    hits = materialize(
-        pairs.withColumns({"before": F.when(long, before).otherwise(0), "behind": F.when(long, behind).otherwise(0)})
-        .where(~long | whole & (F.col("before") + F.col("behind") >= AROUND))
-        .select("text_key", "item", (F.col("at") - F.col("before")).alias("start"),
-                (F.col("at") + F.col("behind") + F.when(long, RUN).otherwise(F.col("size"))).alias("end")), "hits")
-    words = (hits.select("text_key", "start", "end").distinct()
-             .select("text_key", F.explode(F.sequence("start", F.col("end") - 1)).alias("word")).distinct()
+                         F.arrow_udf(cut, _WINDOWS)("text").alias("found"))
+        .select("*", "found.n_words", "found.windows").drop("found"), "document-windows")
+    windows = scanned.where(F.size("windows") > 0).select("text_key", F.inline("windows")).distinct()
+    hits = materialize(windows.join(wanted, _SAME).select("text_key", "at", "size", "items"), "hits")
+    words = (hits.select("text_key", F.explode(F.sequence("at", F.col("at") + F.col("size") - 1)).alias("word")).distinct()
              .groupBy("text_key").agg(F.count("*").alias("n_hit")))
-    items = hits.groupBy("text_key").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
+    items = hits.groupBy("text_key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    # Written, so that the join can split the copies of a frequent text among tasks.
+    found = materialize(words.join(items, "text_key"), "texts-with-hits")
     return (
-        scanned.drop("runs").join(words.join(items, "text_key"), "text_key", "left")
+        scanned.drop("windows").join(found, "text_key", "left")
         .select(*(F.col(f"keep_{c}").alias(c) for c in keep), "text_key", "n_words",
                 F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                 F.coalesce("items", F.array().cast("array<string>")).alias("items"))

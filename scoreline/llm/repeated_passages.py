@@ -1,7 +1,7 @@
 """Remove passages that an earlier document has too, by seeds and their extension.
 
-A passage is a run of 13 words or more.  Every window of 13 words holds nine
-runs of five words; the one with the smallest hash is the window's seed.  Equal
+A passage is a run of 13 words or more.  Every window of 13 words holds ten
+runs of four words; the one with the smallest hash is the window's seed.  Equal
 windows have equal seeds, so documents are joined on seeds, and each seed is
 extended both ways to the windows around it.  A window that also starts in a
 document with a smaller key is removed; windows that overlap add up to the
@@ -32,7 +32,7 @@ from scoreline.llm.words import BETWEEN_SPACES, ngram_hashes, parts, utf8, winno
 from scoreline.plans.common import materialize
 
 #: Words in a window and in a seed, and bytes kept of a window's hash.
-WINDOW, SEED, HASH_BYTES = 13, 5, 5
+WINDOW, SEED, HASH_BYTES = 13, 4, 5
 #: About so many documents are looked at to find frequent seeds: those that occur more than once in so many of them.
 SAMPLE, FREQUENT = 5_000, 500
 #: The most seeds that are treated as frequent; others take the ordinary way.
@@ -68,7 +68,7 @@ def _scan(documents: DataFrame, key: str, text: str) -> DataFrame:
             yield from map(_seeds, parts(texts))
 
     rows = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    return rows.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_key"), F.inline(F.arrow_udf(scan, _SEEDS)(text)))
+    return rows.select(F.col(key).alias("doc"), F.hash(text).alias("text_key"), F.inline(F.arrow_udf(scan, _SEEDS)(text)))
 
 
 def _frequent(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -99,7 +99,8 @@ def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "tex
     rare_windows = _windows(shared).withColumn("least", F.min("doc").over(Window.partitionBy("seed", "window")))
     common = _windows(seeds.join(F.broadcast(frequent), "seed", "left_semi"))
     earliest = common.groupBy("seed", "window").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
-    common_windows = common.join(earliest.where("least < most"), ["seed", "window"])
+    # Written, so that the join shuffles both sides by itself and can split the windows that crowd a task.
+    common_windows = common.join(materialize(earliest.where("least < most"), "frequent-windows"), ["seed", "window"])
     columns = ("doc", "text_key", "at", "least")
     return rare_windows.select(*columns).unionByName(common_windows.select(*columns)).where("least < doc").drop("least")
 
@@ -137,7 +138,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     places = repeated_windows(documents, key, text).groupBy("doc", "text_key").agg(F.collect_list("at").alias("places"))
     rows = documents.select(F.struct("*").alias("document"))
     own = F.col("document")[text]
-    marked = rows.join(places, (F.col("document")[key] == F.col("doc")) & (F.xxhash64(own) == F.col("text_key")), "left")
+    marked = rows.join(places, (F.col("document")[key] == F.col("doc")) & (F.hash(own) == F.col("text_key")), "left")
     return marked.select("document", _keep(own, F.col("places")).alias("found")).select("document", "found.*")
 
 

@@ -140,17 +140,22 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
 
 def one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text",
                       words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest key, a missing key last."""
-    own = fingerprint(F.col(text), words)
-    rows = materialize(documents.select(F.col(key).alias("key"), own.alias("fingerprint")), "simhash")
-    best = F.min(F.struct(F.col("first").isNull().alias("missing"), "first", "fingerprint"))
-    kept = _rooted(rows).groupBy("root").agg(best.alias("kept")).select(
-        F.col("kept.first").alias("kept_key"), F.col("kept.fingerprint").alias("kept_fingerprint"))
-    marked = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), own.alias("fingerprint"))
+    """One document of each group of near duplicates: the one with the smallest key, a missing key last.
+
+    Texts pass through Python once, for their fingerprints.  The rows that stay are told by key and by a hash of the text.
+    """
+    own = F.xxhash64(text)
+    rows = materialize(documents.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("fingerprint"),
+                                        own.alias("text_key")), "simhash")
+    best = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "text_key"))
+    of_print = rows.groupBy("fingerprint").agg(best.alias("best"))
+    kept = materialize(
+        _rooted(rows).join(of_print, "fingerprint").groupBy("root").agg(F.min("best").alias("best"))
+        .select(F.col("best.key").alias("kept_key"), F.col("best.text_key").alias("kept_text")), "kept-documents")
+    marked = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), own.alias("text_key"))
     return (
-        marked.join(kept, F.col("key").eqNullSafe(F.col("kept_key"))
-                    & (F.col("fingerprint") == F.col("kept_fingerprint")), "left_semi")
-        .dropDuplicates(["key", "fingerprint"]).select("row.*")
+        marked.join(kept, F.col("key").eqNullSafe(F.col("kept_key")) & (F.col("text_key") == F.col("kept_text")), "left_semi")
+        .dropDuplicates(["key", "text_key"]).select("row.*")
     )
 
 

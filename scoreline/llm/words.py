@@ -69,12 +69,12 @@ def word_hashes(data: np.ndarray, breaks: np.ndarray, letters: np.ndarray = _LOW
     return hashes, np.searchsorted(starts, breaks)
 
 
-def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the ``n`` words from each position on, as far as there are so many."""
-    count = max(0, len(words) - n + 1)
+def ngram_hashes(words: np.ndarray, n: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the ``n`` words from each position on, as far as there are so many, or from the positions ``at`` alone."""
+    count = max(0, len(words) - n + 1) if at is None else len(at)
     total = np.zeros(count, np.uint64)
     for k in range(n):
-        total = total * np.uint64(0xD6E8FEB86659FD93) + words[k:k + count]
+        total = total * np.uint64(0xD6E8FEB86659FD93) + (words[k:k + count] if at is None else words[at + k])
     return mix(total)
 
 

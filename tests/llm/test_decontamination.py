@@ -55,3 +55,22 @@ def test_hits_equal_a_plain_search(spark):
 def test_empty_tables(spark):
     compare(spark, [(1, "a b c")], [])
     compare(spark, [], [(1, "a b c")])
+
+
+def test_common_phrases_cost_no_pairs(spark, monkeypatch):
+    """A phrase of nine words in all texts and items gives no joined row, and a shared window one for each text."""
+    sizes = {}
+    write = decontamination.materialize
+
+    def counted(rows, name):
+        table = write(rows, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(decontamination, "materialize", counted)
+    phrase = "which of the following is not a kind of"
+    documents = [(k, f"d{k} {phrase} x{k}") for k in range(300)]
+    compare(spark, documents, [(k, f"q{k} {phrase} y{k}") for k in range(300)])
+    assert sizes["hits"] == 0
+    compare(spark, [(k, f"{text} {phrase} fruit") for k, text in documents], [(k, f"{k} {phrase} fruit") for k in range(300)])
+    assert sizes["hits"] == 300
