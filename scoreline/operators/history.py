@@ -46,29 +46,49 @@ class Lag:
 
 @dataclass(frozen=True)
 class TrailingMean:
-    """Mean of ``column`` over exactly the ``window`` preceding rows, the current one excluded.
+    """Mean of ``column`` over exactly ``window`` rows: those before the current one, or up to it with ``own``.
 
-    Missing for a team's first ``window`` rows and whenever one of those values
-    is missing; partial windows never give a value.
+    Missing where there are fewer rows and whenever one of those values is
+    missing; partial windows never give a value.
     """
 
     column: str
     window: int
     name: str
+    own: bool = False
 
     @property
     def depth(self) -> int:
         return self.window
 
     def expr(self, w: Window) -> Column:
-        frame = w.rowsBetween(-self.window, -1)
+        frame = w.rowsBetween(self.own - self.window, self.own - 1)
         return F.when(
             F.count(self.column).over(frame) == self.window,
             F.avg(F.col(self.column).cast("double")).over(frame),
         )
 
 
-Feature = Lag | TrailingMean
+@dataclass(frozen=True)
+class Preceding:
+    """A struct of ``values``, those of ``column`` in the ``window`` preceding rows, oldest first and without nulls,
+    and ``complete``: whether no earlier row is left out."""
+
+    column: str
+    window: int
+    name: str
+
+    @property
+    def depth(self) -> int:
+        return self.window
+
+    def expr(self, w: Window) -> Column:
+        frame = w.rowsBetween(-self.window, -1)
+        return F.struct(F.collect_list(self.column).over(frame).alias("values"),
+                        (F.count(F.lit(1)).over(frame) < self.window).alias("complete"))
+
+
+Feature = Lag | TrailingMean | Preceding
 
 
 def history_order(date: str = layout.DATE, key: str = layout.KEY, tie: Sequence[str] = ("side",)) -> list[Column]:
@@ -104,3 +124,26 @@ def add_history(
         present = present & F.col(g).isNotNull()
     computed = placed.withColumns({f.name: F.when(present, f.expr(w)) for f in features})
     return computed.filter(F.col("_chunk") == own).select(*rows.columns, *(f.name for f in features))
+
+
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The rows with ``_position`` by ``group`` and ``order``, and the number of their ``_chunk``."""
+    placed = dense_position(rows, [*(F.col(g).asc() for g in group), *order], "_position")
+    return placed.withColumn("_chunk", F.floor((F.col("_position") - 1) / chunk_rows))
+
+
+def carry_forward(rows: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``numbered`` rows with each of ``columns`` replaced by its last value before the row that isn't missing.
+
+    A window covers one group in one chunk.  A value that was set in an earlier
+    chunk comes from a small table with the last values of each group and chunk.
+    """
+    key = [*group, "_chunk"]
+    earlier_rows = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    here = earlier_rows(Window.partitionBy(*key).orderBy("_position"))
+    before = earlier_rows(Window.partitionBy(*group).orderBy("_chunk"))
+    ends = rows.groupBy(*key).agg(*(F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_position"))).alias(c) for c in columns))
+    handed = ends.select(*key, *(F.last(c, ignorenulls=True).over(before).alias(f"_before_{c}") for c in columns))
+    handed = handed.dropna("all", subset=[f"_before_{c}" for c in columns])
+    carried = rows.withColumns({c: F.last(c, ignorenulls=True).over(here) for c in columns}).join(handed, key, "left")
+    return carried.withColumns({c: F.coalesce(c, f"_before_{c}") for c in columns}).drop(*(f"_before_{c}" for c in columns))

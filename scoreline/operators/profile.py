@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoreline.session import fresh_path
+
 
 def exact_median(rows: DataFrame, column: str, name: str = "median") -> DataFrame:
     """One row: ``n`` non-null values and their exact median (null if none)."""
@@ -143,9 +145,11 @@ def dense_position(rows: DataFrame, order: list, name: str = "position") -> Data
     ``orderBy`` range-partitions and sorts the rows; a monotonically increasing
     id then encodes (partition, row within partition).  Per-partition counts,
     one row per partition, give each partition its offset.  The numbered rows
-    are checkpointed so both uses see the same ids.
+    are written, so both uses see the same ids.
     """
-    ided = rows.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    path = fresh_path(rows.sparkSession, "numbered")
+    rows.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    ided = rows.sparkSession.read.parquet(path)
     pid = F.shiftright(F.col("_mid"), 33)
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     sizes = ided.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_size"))
