@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreline.functions import home_flag
+from scoreline.functions import home_flag, utc_date
 from scoreline.models import evaluate, linear
 from scoreline.operators import history, impute, profile, sampling, vocabulary
 from scoreline.operators.history import TrailingMean
@@ -106,16 +106,19 @@ def cv_fold_assignment(spark: SparkSession, folder: str, seed: int = sampling.DE
     return sampling.with_fold(rows, 10, seed).select("unique_id", "side", "fold")
 
 
-def linear_rows(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    """Scored team rows with the four baseline features, test flag and fold, written once."""
-    rows = form_rows(spark, folder)
-    rows = rows.withColumns(
+def _with_linear_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
             "neutral_site": F.coalesce(F.col("neutral_site"), F.lit(False)).cast("double"),
             "indoor": F.coalesce(F.col("indoor"), F.lit(False)).cast("double"),
             "home": home_flag("home_away").cast("double"),
         }
     )
+
+
+def linear_rows(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+    """Scored team rows with the four baseline features, test flag and fold, written once."""
+    rows = _with_linear_features(form_rows(spark, folder))
     rows = sampling.with_test_flag(rows.filter(F.col("score").isNotNull()), seed)
     rows = rows.select("unique_id", "side", "match_date", "score", *LINEAR_FEATURES, "is_test")
     return materialize(sampling.with_fold(rows, 10, seed, within=["is_test"]), "linear-rows")
@@ -183,6 +186,32 @@ def time_holdout_linear_mae(spark: SparkSession, folder: str, cutoff: datetime =
     return _linear_holdout(split)
 
 
+def monthly_errors(rows: DataFrame) -> DataFrame:
+    """Error in each ``month`` of ``month, score`` and the linear features, fitted on all earlier months.
+
+    Sums of products are taken once for each month, and their running totals give
+    every month's model, so no row is read again for the fits.
+    """
+    months = materialize(linear.sufficient_statistics(rows, LINEAR_FEATURES, "score", by=["month"]), "monthly-sums")
+    before = linear.earlier_statistics(months, LINEAR_FEATURES, "month")
+    fitted = linear.solve(before, LINEAR_FEATURES, ["month"], unique=True).join(
+        linear.mean_label(before, LINEAR_FEATURES, ["month"], "mean_score"), "month")
+    scored = linear.predict(rows, fitted, LINEAR_FEATURES, by=["month"], carry=["train_rows", "mean_score"])
+    return scored.groupBy("month").agg(
+        F.first("train_rows").alias("train_rows"),
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(F.col("score") - F.col("prediction"))).alias("mae"),
+        F.avg(F.abs(F.col("score") - F.col("mean_score"))).alias("mean_predictor_mae"),
+    )
+
+
+def monthly_linear_error(spark: SparkSession, folder: str) -> DataFrame:
+    """The linear baseline's error month by month, as it would have been in use."""
+    rows = _with_linear_features(form_rows(spark, folder)).where("score is not null and match_date is not null")
+    month = F.trunc(utc_date("match_date"), "month").alias("month")
+    return monthly_errors(materialize(rows.select(month, "score", *LINEAR_FEATURES), "monthly-rows"))
+
+
 def baseline_metrics(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Random, form and linear baselines: predictor, population, rows scored and error."""
     rows = linear_rows(spark, folder, seed)

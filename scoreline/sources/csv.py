@@ -8,6 +8,9 @@ its spaces and case.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +18,26 @@ from scoreline import layout
 from scoreline.sources import feed as feed_source
 
 
-#: Quotes inside quoted fields are doubled, and such fields may hold line breaks.
-_FORMAT = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
-           "ignoreTrailingWhiteSpace": False}
+#: Quotes inside quoted fields are doubled.
+_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_matches_csv(spark: SparkSession, path: str, malformed: str | None = None) -> DataFrame:
-    """A typed match table from CSV; a column the header lacks is an error.
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with equal headers together."""
+    lines = spark.read.text(path)
+    named = F.col("value").contains(layout.KEY) & F.col("value").contains(layout.DATE)
+    headers = lines.where(named).select("value", F.input_file_name().alias("file")).groupBy("file").agg(F.first("value").alias("header"))
+    found = {row["file"]: row["header"] for row in headers.collect()}  # a row for each file, as the session lists them too
+    without = set(map(unquote, lines.inputFiles())) - set(map(unquote, found))
+    if without:
+        raise ValueError(f"no header with {layout.KEY} and {layout.DATE} in {sorted(without)[:5]}")
+    groups: dict[str, list[str]] = {}
+    for file, header in found.items():
+        groups.setdefault(header, []).append(unquote(file))
+    return list(groups.values())
 
-    A value that isn't of its column's type is null.  A column named
-    ``malformed`` lists the columns where that happened, if asked for.
-    """
-    raw = spark.read.options(**_FORMAT).csv(path)
+
+def _typed(raw: DataFrame, malformed: str | None) -> DataFrame:
     missing = [c for c in layout.FEED_FIELDS if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks {missing}")
@@ -35,10 +46,35 @@ def read_matches_csv(spark: SparkSession, path: str, malformed: str | None = Non
         cols.append(F.to_timestamp(F.col(layout.SCRAPED_AT)).alias(layout.SCRAPED_AT))
     if malformed:
         cols.append(F.array_compact(F.array(*(
-            F.when(feed_source.is_malformed(f), F.lit(f)) for f in layout.FEED_FIELDS))).alias(malformed))
+            F.when(feed_source.is_malformed(f), F.struct(
+                F.lit(f).alias("column"), F.col(f).alias("value"), F.lit(feed_source.malformed_reason(f)).alias("reason")))
+            for f in layout.FEED_FIELDS))).alias(malformed))
     return raw.select(*cols)
 
 
+def read_matches_csv(spark: SparkSession, path: str, malformed: str | None = None, line_breaks: bool = True,
+                     same_columns: bool = False) -> DataFrame:
+    """A typed match table from CSV files, each with a header; a column that a header lacks is an error.
+
+    Files may have their columns in different orders.  ``same_columns`` says that
+    they haven't, which saves looking at all headers first.  With ``line_breaks``
+    fields may hold line breaks, and each file is read by one task; without,
+    large files are split.
+
+    A value that isn't of its column's type is null.  A column named
+    ``malformed`` lists such values, if asked for: ``column, value, reason``.
+    """
+    options = {**_FORMAT, "multiLine": line_breaks}
+    groups = [path] if same_columns else _files_by_header(spark, path)
+    tables = (_typed(spark.read.options(**options).csv(files), malformed) for files in groups)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def malformed_values(table: DataFrame, malformed: str) -> DataFrame:
+    """How often each malformed value occurs: ``column, value, reason, rows``."""
+    return table.select(F.inline(malformed)).groupBy("column", "value", "reason").agg(F.count("*").alias("rows"))
+
+
 def write_matches_csv(matches: DataFrame, path: str) -> None:
     """Write a match table as CSV with a header, times as ``yyyy-MM-ddTHH:mmZ`` and spaces kept."""
     flags = {c: F.initcap(F.col(c).cast("string")) for c, kind in matches.dtypes if kind == "boolean"}

@@ -10,11 +10,14 @@ as the only layer of a new folder, which keeps reading cheap.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_layer(rows: DataFrame, path: str, layer: int, partition_by: Sequence[str] = ()) -> None:
@@ -41,25 +44,33 @@ def compact(spark: SparkSession, path: str, new_path: str, key: Sequence[str], o
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a whole new version of the table at ``path`` and return it.
 
-    Versions are layers too; the one before stays until its owner removes it,
-    so readers and a stopped writer always find a complete table.
+    A version is a layer that counts once its marker is written beside the table,
+    so readers and a stopped writer always find a complete one.  The marker holds
+    the schema, which a version without rows has nowhere else.  Older versions
+    stay until their owner removes them.
     """
     spark = rows.sparkSession
-    last = last_layer(spark, path)
-    write_layer(rows, path, last + 1, partition_by)
-    return read_version(spark, path, last + 1).select(*rows.columns)
+    version = last_version(spark, path) + 1
+    write_layer(rows, path, version, partition_by)
+    spark.range(1).select(F.lit(rows.schema.json()).alias("schema")).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}.versions/version={version}")
+    return read_version(spark, path, version)
 
 
-def last_layer(spark: SparkSession, path: str) -> int:
-    """Number of the newest layer, -1 if there is none."""
+def last_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest version, -1 if there is none; lists the markers and opens no file."""
     try:
-        return spark.read.parquet(path).agg(F.max("layer")).first()[0]
+        markers = spark.read.schema("schema string").parquet(f"{path}.versions").inputFiles()
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "PATH_NOT_FOUND":
             return -1
         raise
+    return max((int(re.search(r"version=([0-9]+)/[^/]*$", marker)[1]) for marker in markers), default=-1)
 
 
-def read_version(spark: SparkSession, path: str, layer: int | None = None) -> DataFrame:
+def read_version(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
     """One version of a table written by ``replace_table``, the newest by default."""
-    return spark.read.parquet(f"{path}/layer={last_layer(spark, path) if layer is None else layer}")
+    version = last_version(spark, path) if version is None else version
+    schema = spark.read.schema("schema string").parquet(f"{path}.versions/version={version}").first()["schema"]
+    kinds = StructType.fromJson(json.loads(schema))
+    return spark.read.schema(kinds).parquet(f"{path}/layer={version}").select(*kinds.names)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from scoreline import layout
 from scoreline.plans import feed, teams
-from scoreline.plans.common import current
+from scoreline.plans.common import current, publish
 from scoreline.session import checkpoint_root, fresh_path
 from scoreline.sources import feed as feed_source
 from scoreline.sources import tables
@@ -152,7 +152,27 @@ def test_csv_text_and_malformed_values(spark):
     row = read_matches_csv(spark, path, malformed="malformed").collect()
     assert len(row) == 1
     assert (row[0].venue, row[0].city, row[0].competition, row[0].team_2_score) == (fields["venue"], '"', " Cup", 17)
-    assert row[0].team_1_score is None and row[0].malformed == ["team_1_score"]
+    assert row[0].team_1_score is None and list(map(tuple, row[0].malformed)) == [("team_1_score", "17pts", "bad_number")]
+
+
+def test_csv_files_with_columns_in_different_orders(spark):
+    # Two made-up files; the second has its columns turned round and one more.
+    path = fresh_path(spark, "csv-orders")
+    for k, fields in enumerate((layout.FEED_FIELDS, (*reversed(layout.FEED_FIELDS), "note"))):
+        values = {**line(unique_id=f"evt-{k}", venue=f"Ground {k}"), "note": "x"}
+        text = ",".join(fields) + "\n" + ",".join(values[f] for f in fields)
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("append").text(path)
+    for line_breaks in (True, False):
+        rows = read_matches_csv(spark, path, line_breaks=line_breaks).orderBy("unique_id").collect()
+        assert [(r.unique_id, r.venue, r.team_2_score) for r in rows] == [("evt-0", "Ground 0", 17), ("evt-1", "Ground 1", 17)]
+
+
+def test_tables_without_rows_are_published(spark):
+    rows = spark.createDataFrame([(1, 2020)], "a long, season int")
+    for some in (rows, rows.limit(0), rows):
+        table = publish(some, "maybe-empty", ["season"])
+        assert table.columns == ["a", "season"] and table.count() == some.count()
+    assert read_version(spark, f"{checkpoint_root(spark)}/tables/maybe-empty", 1).count() == 0
 
 
 def test_feed_delivery_lag_against_pandas(spark, sf001):
