@@ -8,6 +8,9 @@ message are applied in the order of ``seq``:
 - ``edit``: the text so far is replaced;
 - ``regenerate``: the text so far is dropped, and what follows replaces it.
 
+A log may deliver rows more than once: of the events of a message with the same
+``seq`` only the first counts, by the name of the event, then by its text.
+
 Messages stand in the order in which they started; equal ``seq`` fall back on
 the message id.  Missing text and roles count as empty, and a message without a
 ``start`` stands where its first event does.
@@ -38,18 +41,18 @@ def unescape(text: Column) -> Column:
 
 def messages(log: DataFrame) -> DataFrame:
     """Final messages: ``conv_id, message_id, started, role, text``."""
-    replaces = F.col("event").isin("start", "edit", "regenerate")
     events = log.select("conv_id", "message_id", "seq", "event", "role", F.coalesce("text", F.lit("")).alias("text"))
     folded = events.groupBy("conv_id", "message_id").agg(
         F.min("seq").alias("started"),
-        F.max(F.when(replaces, F.col("seq"))).alias("last_version"),
-        F.min_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
-        F.sort_array(F.collect_list(F.struct(
-            "seq", F.when(F.col("event") == "regenerate", "").otherwise(F.col("text")).alias("text")))).alias("events"),
-    )
+        F.min(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))["role"].alias("role"),
+        F.sort_array(F.collect_set(F.struct("seq", "event", "text"))).alias("delivered"))
+    single = F.filter("delivered", lambda e, k: (k == 0) | ~e["seq"].eqNullSafe(F.get("delivered", k - 1)["seq"]))
+    version = F.array_max(F.transform(F.filter("events", lambda e: e["event"].isin("start", "edit", "regenerate")),
+                                      lambda e: e["seq"]))
     current = F.filter("events", lambda e: F.col("last_version").isNull() | (e["seq"] >= F.col("last_version")))
-    return folded.select("conv_id", "message_id", "started", F.coalesce("role", F.lit("")).alias("role"),
-                         F.array_join(F.transform(current, lambda e: e["text"]), "").alias("text"))
+    text = F.transform(current, lambda e: F.when(e["event"].eqNullSafe("regenerate"), "").otherwise(e["text"]))
+    return folded.withColumn("events", single).withColumn("last_version", version).select(
+        "conv_id", "message_id", "started", F.coalesce("role", F.lit("")).alias("role"), F.array_join(text, "").alias("text"))
 
 
 def render(final: DataFrame, learn: str = "assistant") -> DataFrame:

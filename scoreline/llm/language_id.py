@@ -168,16 +168,18 @@ def train(labelled: DataFrame, text: str, language: str, rows_per_language: int
         share = F.create_map(*(F.lit(x) for pair in large.items() for x in pair))[F.col("language")]
         drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
         rows = rows.where(drawn < F.coalesce(share, F.lit(1.0)))
-    counted = (rows.distinct().mapInArrow(_count, "language string, bucket int, n long")
-               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    languages = sorted(counted["language"].unique())
+    counted = rows.distinct().mapInArrow(_count, "language string, bucket int, n long").groupBy("language", "bucket").agg(
+        F.sum("n").alias("n"))
+    # One row with two arrays comes back for each language.
+    packed = counted.groupBy("language").agg(F.collect_list(F.struct("bucket", "n")).alias("counts")).select(
+        "language", "counts.bucket", "counts.n").orderBy("language").toArrow()
+    languages = packed["language"].to_pylist()
     counts = np.ones((BUCKETS, len(languages)))
     prior = np.ones(len(languages))
-    for k, name in enumerate(languages):
-        own = counted[counted["language"] == name]
-        ngram = own["bucket"] >= 0
-        counts[own["bucket"][ngram], k] += own["n"][ngram]
-        prior[k] = own["n"][~ngram].sum()
+    for k in range(len(languages)):
+        bucket, n = (packed[c][k].values.to_numpy() for c in ("bucket", "n"))
+        counts[bucket[bucket >= 0], k] += n[bucket >= 0]
+        prior[k] = n[bucket < 0].sum()
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32), np.log(prior / prior.sum()))
 
 

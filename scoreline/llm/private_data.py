@@ -5,7 +5,8 @@ numbers, and names after a title, with every further mention of such a name in
 the same text.  Each distinct value gets one surrogate drawn
 from a keyed hash, so all its mentions agree everywhere, and a rerun with the
 same key repeats it.  A surrogate keeps the format: separators, letter case,
-number of digits, and for names the script and the gender of the title.
+number of digits, and for names the script, and for first names the gender of
+the title.
 
 Surrogates are checked in Spark: none may equal a value that occurs in the
 texts, and no two values share one.  Values that lose such a clash draw again;
@@ -169,11 +170,13 @@ def pseudonymize(documents: DataFrame, key: str, text: str = "text", count: str
     title = F.regexp_extract(match, f"^(?:({_TITLE})|)", 1)
     mentions = materialize(
         with_data.select("text_key", F.posexplode(values).alias("at", "match")).distinct().withColumn("title", title)
-        .select("text_key", "at", "title", F.posexplode(
-            F.when(match.rlike("[0-9@]"), F.array(match)).otherwise(_names(match))).alias("k", "value")), "mentions")
-    first_name = F.when(F.col("k") == 0, F.regexp_extract("title", r"^(\p{L}+)", 1))
-    gender = (F.when(F.max(first_name.rlike(f"^({_FEMALE})$")), "female")
-              .when(F.max(first_name.rlike(f"^({_MALE})$")), "male").otherwise("any"))
+        .withColumn("values", F.when(match.rlike("[0-9@]"), F.array(match)).otherwise(_names(match)))
+        .select("text_key", "at", "title", (F.size("values") > 1).alias("full"), F.posexplode("values").alias("k", "value")),
+        "mentions")
+    # A name alone behind a title is a surname, which has no gender; nor has a first name whose titles disagree.
+    first_name = F.when((F.col("k") == 0) & F.col("full"), F.regexp_extract("title", r"^(\p{L}+)", 1))
+    female, male = (F.coalesce(F.max(first_name.rlike(f"^({titles})$")), F.lit(False)) for titles in (_FEMALE, _MALE))
+    gender = F.when(female & ~male, "female").when(male & ~female, "male").otherwise("any")
     entities = materialize(mentions.groupBy("value").agg(gender.alias("gender")).withColumn("kind", _kind(F.col("value"))),
                            "values")
     replaced = (

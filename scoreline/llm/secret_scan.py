@@ -12,7 +12,9 @@ Spans count code points, with the end exclusive.  A missing text counts as empty
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,8 +111,10 @@ def findings(versions: DataFrame, ledger: DataFrame, keep: tuple[str, ...], text
     order = F.transform(F.flatten("all_spans"), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("k"), s["kind"].alias("kind"),
         s["end"].alias("end")))
-    current = [rule.version for rule in rules]
-    known = (ledger.where(F.arrays_overlap("rules", F.lit(current)) & (F.size("spans") > 0))
+    # A row may hold findings of a rule that was replaced since beside those of others.
+    current = lambda span: reduce(or_, (
+        (span["kind"] == rule.kind) & F.array_contains("rules", rule.version) for rule in rules))
+    known = (ledger.withColumn("spans", F.filter("spans", current)).where(F.size("spans") > 0)
              .groupBy("blob").agg(F.collect_list("spans").alias("all_spans"))
              .select("blob", F.array_sort(F.array_distinct(order)).alias("ordered")))
     own = versions.select(*(F.col(c).alias(f"keep_{c}") for c in keep), blob(F.col(text)).alias("blob"))

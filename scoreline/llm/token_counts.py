@@ -9,7 +9,7 @@ documents ended before it and where the last of them did.
 
 Two separators in a row enclose a document without tokens.  Tokens behind the
 last separator are a last document, marked as not ``ended``.  An empty file has
-no documents.
+no documents.  If a file was cut off within an id, the bytes of that id are ignored.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def _separators(separator: int, width: int) -> Callable[[Iterator[pa.RecordBatch
                 files, path = FileSystem.from_uri(re.sub("^file:/+", "file:///", row["file"]))
                 with files.open_input_file(path) as source:
                     data = source.read_at(row["bytes"], row["block"] * BLOCK_BYTES)
-                found = np.flatnonzero(np.frombuffer(data, f"<u{width}") == separator)
+                found = np.flatnonzero(np.frombuffer(data, f"<u{width}", len(data) // width) == separator)
                 found += row["block"] * (BLOCK_BYTES // width)
                 yield pa.RecordBatch.from_pydict({
                     "file": pa.array([row["file"]]), "block": pa.array([row["block"]], pa.int64()),

@@ -29,5 +29,12 @@ def test_rendered_turns_come_back_exactly(spark):
     assert (report.n_turns, report.loss_chars) == (10, sum(map(len, hostile[1::2])))
 
 
+def test_repeated_rows_count_once(spark):
+    log = [(1, 1, 1, "start", "user", "hello "), (1, 1, 2, "delta", None, "you "), (1, 1, 3, "delta", None, "you"),
+           (1, 1, 3, "delta", None, "zzz"), (1, 2, None, "delta", "user", "a")]
+    found = chat_format.messages(spark.createDataFrame(log * 2 + log[:2], LOG)).orderBy("message_id").collect()
+    assert [r.text for r in found] == ["hello you you", "a"]
+
+
 def test_empty_log(spark):
     assert chat_format.format_report(spark.createDataFrame([], LOG)).collect() == []

@@ -91,3 +91,19 @@ def test_empty_table_and_other_columns(spark):
     one = table.unionByName(spark.createDataFrame([(1, "a@b.com", "v", "t")], table.schema))
     row = private_data.pseudonymize(one.unionByName(one), "k").where(F.col("value") == "v").collect()
     assert len(row) == 2 and row[0].text_key == "t" and row[0].text != "a@b.com"
+
+
+def test_surnames_have_no_gender(spark, monkeypatch):
+    """One surname behind titles of both genders, and a first name behind one; the names are made up."""
+    rows = spark.createDataFrame([(1, "Herr Becker met Frau Becker and Frau Anna Lang.")], "doc_id long, text string")
+    genders = {}
+    draw = private_data.surrogates
+
+    def seen(entities, key):
+        genders.update({r.value: r.gender for r in entities.collect()})
+        return draw(entities, key)
+
+    monkeypatch.setattr(private_data, "surrogates", seen)
+    text = private_data.pseudonymize(rows, "key").first().text
+    assert genders == {"Becker": "any", "Anna": "female", "Lang": "any"}
+    assert re.fullmatch(r"Herr (\w+) met Frau \1 and Frau \w+ \w+\.", text)

@@ -80,6 +80,16 @@ def test_nothing_of_a_private_key_is_left(spark):
     assert ("key_block", 2, 2 + len(whole)) in spans(spark, ledger, rows)[0]
 
 
+def test_findings_of_a_replaced_rule_are_gone(spark):
+    rows = spark.createDataFrame([(1, "abc123 and def456")], "doc_id long, text string")  # made-up secrets
+    loose, other = secret_scan.Rule("code", "[a-f]{3}[0-9]{3}"), secret_scan.Rule("and", "and")
+    tight = secret_scan.Rule("code", "abc[0-9]{3}")
+    ledger = secret_scan.scan(rows, rules=(loose, other))
+    ledger = ledger.unionByName(secret_scan.scan(rows, ledger, rules=(tight, other)))
+    found = secret_scan.findings(rows, ledger, ("doc_id",), rules=(tight, other)).first()
+    assert [tuple(span) for span in found.spans] == [("code", 0, 6), ("and", 7, 10)]
+
+
 def test_empty_table(spark):
     rows = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.secret_report(rows, secret_scan.scan(rows)).collect() == []

@@ -17,7 +17,8 @@ def test_documents_across_blocks(spark, monkeypatch):
     files += [np.full(20, END, "<u2"), np.arange(100, dtype="<u2")]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for k, tokens in enumerate([*files, files[0][:0]]):
-        tokens.tofile(os.path.join(folder, f"{k}.bin"))
+        with open(os.path.join(folder, f"{k}.bin"), "wb") as file:
+            file.write(tokens.tobytes() + b"x" * (k % 2))  # every second file was cut off within an id
     expected = []
     for k, tokens in enumerate(files):
         ends = np.flatnonzero(tokens == END)
@@ -28,3 +29,9 @@ def test_documents_across_blocks(spark, monkeypatch):
     found = [(int(r.file.rpartition("/")[2][:-4]), r.document, r.start, r.n_tokens, r.ended)
              for r in token_counts.count_tokens(spark, folder, END).collect()]
     assert sorted(found) == sorted(expected)
+
+
+def test_no_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    open(os.path.join(folder, "empty.bin"), "wb").close()
+    assert token_counts.count_tokens(spark, folder, END).collect() == []
