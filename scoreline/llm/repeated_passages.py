@@ -60,22 +60,33 @@ def _seeds(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), rows)
 
 
-def _scan(documents: DataFrame, key: str, text: str) -> DataFrame:
+def _with_text_key(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """The documents as ``document, doc, text, text_key``.
+
+    The text's hash tells documents with the same key apart.  Where no key is repeated it is 0, which takes no room in
+    a shuffle of many seeds.
+    """
+    repeated = not documents.groupBy(key).count().where("count > 1").isEmpty()
+    return documents.select(F.struct("*").alias("document"), F.col(key).alias("doc"), F.col(text).alias("text"),
+                            (F.hash(text) if repeated else F.lit(0)).alias("text_key"))
+
+
+def _scan(documents: DataFrame) -> DataFrame:
     """``doc, text_key, seed, start, windows`` for every seed in the texts."""
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(_seeds, parts(texts))
 
-    rows = documents.where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    return rows.select(F.col(key).alias("doc"), F.hash(text).alias("text_key"), F.inline(F.arrow_udf(scan, _SEEDS)(text)))
+    rows = documents.where("doc is not null and text is not null")
+    return rows.select("doc", "text_key", F.inline(F.arrow_udf(scan, _SEEDS)("text")))
 
 
-def _frequent(documents: DataFrame, key: str, text: str) -> DataFrame:
+def _frequent(documents: DataFrame) -> DataFrame:
     """Seeds that a sample of the documents has often."""
     one_in = max(1, documents.count() // SAMPLE)
-    sample = documents.where(F.pmod(F.xxhash64(key, text), F.lit(one_in)) == 0)
-    found = _scan(sample, key, text).groupBy("seed").count().where(F.col("count") > SAMPLE // FREQUENT)
+    sample = documents.where(F.pmod(F.xxhash64("doc", "text"), F.lit(one_in)) == 0)
+    found = _scan(sample).groupBy("seed").count().where(F.col("count") > SAMPLE // FREQUENT)
     return materialize(found.orderBy(F.desc("count"), "seed").limit(MOST_FREQUENT).select("seed"), "frequent-seeds")
 
 
@@ -86,12 +97,9 @@ def _windows(seeds: DataFrame) -> DataFrame:
                        F.substring("windows", F.col("k") * HASH_BYTES + 1, F.lit(HASH_BYTES)).alias("window"))
 
 
-def repeated_windows(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc, text_key, at``: the windows, by their first word, that also start in a document with a smaller key.
-
-    ``text_key`` is the text's hash, which tells documents with the same key apart.
-    """
-    seeds, frequent = _scan(documents, key, text), _frequent(documents, key, text)
+def _repeated_windows(documents: DataFrame) -> DataFrame:
+    """``doc, text_key, at``: the windows, by their first word, that also start in a document with a smaller key."""
+    seeds, frequent = _scan(documents), _frequent(documents)
     of_seed = Window.partitionBy("seed")
     rare = seeds.join(F.broadcast(frequent), "seed", "left_anti")
     shared = rare.where("windows is not null").withColumns(
@@ -135,11 +143,10 @@ def _keep(text: Column, repeated: Column) -> Column:
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``document``, the row as it came, and ``n_words``, ``n_removed`` and ``kept``: the words left, joined by blanks."""
-    places = repeated_windows(documents, key, text).groupBy("doc", "text_key").agg(F.collect_list("at").alias("places"))
-    rows = documents.select(F.struct("*").alias("document"))
-    own = F.col("document")[text]
-    marked = rows.join(places, (F.col("document")[key] == F.col("doc")) & (F.hash(own) == F.col("text_key")), "left")
-    return marked.select("document", _keep(own, F.col("places")).alias("found")).select("document", "found.*")
+    rows = _with_text_key(documents, key, text)
+    places = _repeated_windows(rows).groupBy("doc", "text_key").agg(F.collect_list("at").alias("places"))
+    marked = rows.join(places, ["doc", "text_key"], "left")
+    return marked.select("document", _keep(F.col("document")[text], F.col("places")).alias("found")).select("document", "found.*")
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
