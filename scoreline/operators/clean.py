@@ -12,7 +12,7 @@ from scoreline.functions import member
 from scoreline.operators.vocabulary import with_group
 
 
-def latest_version(df: DataFrame, key: str = layout.KEY, order: list[Column] | None = None) -> DataFrame:
+def latest_version(df: DataFrame, key: str | list[str] = layout.KEY, order: list[Column] | None = None) -> DataFrame:
     """One row per key: the first row by ``order`` (default: greatest ``scraped_at``).
 
     ``row_number() == 1`` lets Spark insert a partial per-key limit before the
