@@ -106,7 +106,8 @@ def cv_fold_assignment(spark: SparkSession, folder: str, seed: int = sampling.DE
     return sampling.with_fold(rows, 10, seed).select("unique_id", "side", "fold")
 
 
-def _with_linear_features(rows: DataFrame) -> DataFrame:
+def with_linear_features(rows: DataFrame) -> DataFrame:
+    """Team rows with the linear baseline's flags as numbers, gaps as false."""
     return rows.withColumns(
         {
             "neutral_site": F.coalesce(F.col("neutral_site"), F.lit(False)).cast("double"),
@@ -118,7 +119,7 @@ def _with_linear_features(rows: DataFrame) -> DataFrame:
 
 def linear_rows(spark: SparkSession, folder: str, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Scored team rows with the four baseline features, test flag and fold, written once."""
-    rows = _with_linear_features(form_rows(spark, folder))
+    rows = with_linear_features(form_rows(spark, folder))
     rows = sampling.with_test_flag(rows.filter(F.col("score").isNotNull()), seed)
     rows = rows.select("unique_id", "side", "match_date", "score", *LINEAR_FEATURES, "is_test")
     return materialize(sampling.with_fold(rows, 10, seed, within=["is_test"]), "linear-rows")
@@ -207,7 +208,7 @@ def monthly_errors(rows: DataFrame) -> DataFrame:
 
 def monthly_linear_error(spark: SparkSession, folder: str) -> DataFrame:
     """The linear baseline's error month by month, as it would have been in use."""
-    rows = _with_linear_features(form_rows(spark, folder)).where("score is not null and match_date is not null")
+    rows = with_linear_features(form_rows(spark, folder)).where("score is not null and match_date is not null")
     month = F.trunc(utc_date("match_date"), "month").alias("month")
     return monthly_errors(materialize(rows.select(month, "score", *LINEAR_FEATURES), "monthly-rows"))
 

@@ -96,13 +96,17 @@ def _team_history_features(rows: DataFrame) -> DataFrame:
 
 
 def full_features_unfilled(spark: SparkSession, folder: str, history_kind: str = "slot") -> DataFrame:
-    """The improved model's 16 features before filling, with ``_median`` and the label.
+    """The improved model's 16 features before filling, with ``_median`` and the label."""
+    return unfilled_features(current(spark, folder), tables.competition_groups(spark, folder), history_kind)
+
+
+def unfilled_features(matches: DataFrame, groups: DataFrame, history_kind: str = "slot") -> DataFrame:
+    """``full_features_unfilled`` of any match table.
 
     ``history_kind`` is ``slot`` (matches in the same slot) or ``team`` (all of
     a team's matches).
     """
-    matches = clean.drop_scoreless(current(spark, folder))
-    groups = tables.competition_groups(spark, folder)
+    matches = clean.drop_scoreless(matches)
     median = pooled_median_of(matches)
     if history_kind == "slot":
         rows = slot_history(
