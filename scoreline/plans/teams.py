@@ -150,6 +150,10 @@ FORM_TABLE_COLUMNS = ("unique_id", "side", "id", "season", "score", "team_prev_s
                       "slot_prev_score", "slot_rolling_5_score")
 
 
+#: How many earlier matches the form table looks back, in each meaning of history.
+FORM_DEPTH = 5
+
+
 def form_table(matches: DataFrame) -> DataFrame:
     """Team form per match and side under both meanings of history; nothing dropped, not imputed.
 
@@ -163,16 +167,16 @@ def form_rows(matches: DataFrame) -> DataFrame:
     return reshape.team_level(matches, ("id", "score"), ("match_date", "season")).select(*HISTORY_KEYS, "season", "score")
 
 
-def form_of_rows(rows: DataFrame) -> DataFrame:
-    """The form table of whole team histories given as ``form_rows``."""
+def form_of_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The form table of team histories given as ``form_rows``, with the columns ``keep`` besides its own."""
     rows = history.add_history(
-        rows, ["id"], [Lag("score", "team_prev_score"), TrailingMean("score", 5, "team_rolling_5_score")]
+        rows, ["id"], [Lag("score", "team_prev_score"), TrailingMean("score", FORM_DEPTH, "team_rolling_5_score")]
     )
     rows = materialize(rows, "team-history")
     rows = history.add_history(
-        rows, ["side", "id"], [Lag("score", "slot_prev_score"), TrailingMean("score", 5, "slot_rolling_5_score")]
+        rows, ["side", "id"], [Lag("score", "slot_prev_score"), TrailingMean("score", FORM_DEPTH, "slot_rolling_5_score")]
     )
-    return rows.select(*FORM_TABLE_COLUMNS)
+    return rows.select(*FORM_TABLE_COLUMNS, *keep)
 
 
 def team_form_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,16 @@ def write_layer(rows: DataFrame, path: str, layer: int, partition_by: Sequence[s
 
 
 def read_layers(spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column] = (),
-                before: int | None = None) -> DataFrame:
-    """The first row of each ``key`` by ``order``, then the newest layer; only layers under ``before`` if given."""
+                before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The first row of each ``key`` by ``order``, then the newest layer.
+
+    Reads only layers under ``before``, and only keys that occur in ``only``, if given.
+    """
     rows = spark.read.parquet(path)
     if before is not None:
         rows = rows.filter(F.col("layer") < before)
+    if only is not None:
+        rows = rows.join(only.select(*key), [*key], "left_semi")
     newest = Window.partitionBy(*key).orderBy(*order, F.col("layer").desc())
     return rows.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1").drop("_rank", "layer")
 

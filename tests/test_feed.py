@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,16 +102,19 @@ def test_incremental_form_update_equals_rebuild(spark, sf001):
     assert updated.exceptAll(rebuilt).count() == 0
 
 
+MATCH_SCHEMA = ("unique_id string, match_date timestamp, season int, team_1_id long, team_1_score int, "
+                "team_2_id long, team_2_score int")
+
+
 def match(key, day, season, home, away, score=(10, 20)):
     # An invented match.
     return (key, datetime(2024, 1, day), season, home, score[0], away, score[1])
 
 
 def test_form_update_of_a_season_that_loses_its_matches(spark):
-    schema = "unique_id string, match_date timestamp, season int, team_1_id long, team_1_score int, team_2_id long, team_2_score int"
     before = [match(f"m{d}", d, 2023, 1, 2, (d, d + 1)) for d in range(1, 9)] + [match("x", 9, 1999, 3, 4)]
     after = [*before[:-1], match("x", 9, 2023, 3, 1), match("y", 10, 2023, 1, None)]
-    old, new = (spark.createDataFrame(rows, schema) for rows in (before, after))
+    old, new = (spark.createDataFrame(rows, MATCH_SCHEMA) for rows in (before, after))
     path = fresh_path(spark, "form-update")
     write_layer(teams.form_table(old), path, 0, ["season"])
     for delivery in (1, 1, 2):
@@ -121,6 +125,26 @@ def test_form_update_of_a_season_that_loses_its_matches(spark):
     assert {r.unique_id for r in written.collect()} == {"x", "y"}
 
 
+def test_form_update_looks_back_beyond_the_first_change(spark):
+    # Invented seasons of three teams; a late score, a moved date, an exchanged team, and dates that go missing or appear.
+    draw = np.random.default_rng(5)
+    before = []
+    for k in range(120):
+        home, away = (int(t) for t in draw.choice([1, 2, 3, 4], 2, replace=False))
+        before.append(match(f"m{int(draw.integers(0, 10**6))}-{k}", 1 + k // 5, 2024, home, away, (int(draw.integers(0, 40)), k)))
+    undated = lambda row: (row[0], None, *row[2:])
+    before[7], before[110] = undated(before[7]), undated(before[110])
+    changes = {60: lambda r: (*r[:4], 99, *r[5:]), 70: lambda r: (r[0], datetime(2024, 1, 20), *r[2:]),
+               80: lambda r: (*r[:3], 5, *r[4:]), 90: undated, 110: lambda r: (r[0], datetime(2024, 1, 18), *r[2:])}
+    for places in ([60], [70], [80], [90], [110], list(changes)):
+        after = [changes[k](row) if k in places else row for k, row in enumerate(before)]
+        old, new = (spark.createDataFrame(rows, MATCH_SCHEMA) for rows in (before, after))
+        affected = feed.affected_form(new, feed.changed_matches(old, new)).checkpoint()
+        was, now = teams.form_table(old), teams.form_table(new)
+        assert affected.exceptAll(now).isEmpty() and affected.count() < now.count()
+        assert now.exceptAll(was).exceptAll(affected).isEmpty()
+
+
 def test_late_result_impact_matches_full_comparison(spark, sf001):
     got = feed.late_result_impact(spark, sf001).toPandas()
     before = teams.form_table(current(spark, sf001, write=False)).toPandas().set_index(["unique_id", "side"])
