@@ -1,10 +1,12 @@
 """Streaming ingestion of scrape deliveries with Structured Streaming.
 
-Delivered files are read as a file stream in arrival order, oldest first, a few
-files per micro-batch.  Every table is kept in layers (``sources.layers``): a
-batch adds one layer that holds what it changes.  A batch that is replayed
-after a stop derives its layer from earlier layers only and replaces nothing
-but that layer, so a restart ends where an uninterrupted run does.
+Delivered files are read as a file stream in arrival order, oldest first.  A
+micro-batch takes the files that are waiting, up to a size, so that a backlog of
+many small deliveries costs a few updates and not one for each.  Every table is
+kept in layers (``sources.layers``): a batch adds one layer that holds what it
+changes.  A batch that is replayed after a stop derives its layer from earlier
+layers only and replaces nothing but that layer, so a restart ends where an
+uninterrupted run does.
 
 - Match table: the accepted rows of the batch.
 - Quarantine: its rejected lines.
@@ -31,6 +33,9 @@ from scoreline.sources.layers import read_layers, write_layer
 
 ON_TIME_DAYS = 14
 
+#: Bytes of delivered files that one micro-batch takes at most.
+BATCH_BYTES = 256 << 20
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
@@ -55,10 +60,10 @@ class StreamPaths:
     team_form: str | None = None
 
 
-def feed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Delivered files as a stream, oldest first, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+def feed_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivered files as a stream, oldest first, ``files_per_batch`` or else ``BATCH_BYTES`` per micro-batch."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(FEED_SCHEMA).option(*limit).parquet(landing)
 
 
 def team_rows_of(matches: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: in
 
 
 def arrival_counts_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int | None = None) -> None:
     """Count accepted dated lines per UTC arrival day and competition, on time or late."""
     lines = feed_files(spark, landing, files_per_batch)
     judged = feed_source.judged_lines(lines).filter(F.col("reason").isNull() & F.col("match_date").isNotNull())
