@@ -144,7 +144,7 @@ def _changed_form(spark: SparkSession, matches: str, layer: int) -> DataFrame:
     return touched.join(_form_from_rows(materialize(rows, "touched-team-rows")), "team_id", "left").fillna(0, ["matches"])
 
 
-def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> None:
+def run_feed_stream(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> None:
     """Process every delivered file not yet applied, then stop; a later run resumes from the checkpoint."""
     stream = feed_files(spark, paths.landing, files_per_batch)
     query = (stream.writeStream.foreachBatch(lambda df, batch_id: _apply_batch(df, batch_id, paths))
