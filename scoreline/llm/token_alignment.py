@@ -24,7 +24,7 @@ no tokens.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from hashlib import sha256
 from itertools import groupby
@@ -44,6 +44,9 @@ from scoreline.plans.common import materialize
 
 #: Parts into which B ids are dealt by their lowest bits, and slices whose runs are merged at once.
 RADIXES, MERGED = 16, 32
+#: Slices that a task holds at once while it writes or reads them.
+HELD = 8
+COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _RECORD = np.dtype([("pair", "<i8"), ("document", "<i4"), ("links", "<i4")])
 
 
@@ -150,29 +153,26 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["pair", "links"])
 
 
-def _add_up(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Per slice and document the links whose count is the highest of their B id, and the counts of all links."""
-    for sizes, slices, counts in batches:
-        out = []
-        for size, runs, counted in zip(sizes.to_pylist(), slices, counts):
-            best, total = np.zeros(size, np.int64), np.zeros(size, np.int64)
-            if counted.is_valid:
-                pair, count, highest = (column.to_numpy(zero_copy_only=False) for column in counted.values.flatten())
-                order = np.argsort(pair)
-                for run in runs.as_py():
-                    records = _read(run)
-                    at = order[np.searchsorted(pair, records["pair"], sorter=order)]
-                    np.add.at(total, records["document"], records["links"] * count[at])
-                    np.add.at(best, records["document"], records["links"] * highest[at])
-            out.append([{"n_best": x, "count_sum": y} for x, y in zip(best.tolist(), total.tolist())])
-        yield pa.array(out, pa.list_(pa.struct([("n_best", pa.int64()), ("count_sum", pa.int64())])))
-
-
-def _slices(documents: DataFrame, pair: TokenizerPair, text: str) -> DataFrame:
+def _add_up(own: pa.Table, counted: pa.Table) -> pa.Table:
+    """The documents of a slice, with the links whose count is the highest of their B id, and the counts of all links."""
+    documents = own.column("documents").combine_chunks().flatten()
+    best, total = np.zeros((2, len(documents)), np.int64)
+    pair, count, highest = (counted.column(name).to_numpy() for name in ("pair", "count", "best"))
+    order = np.argsort(pair)
+    for run in own.column("runs")[0].as_py():
+        records = _read(run)
+        if len(records):
+            at = order[np.searchsorted(pair, records["pair"], sorter=order)]
+            np.add.at(total, records["document"], records["links"] * count[at])
+            np.add.at(best, records["document"], records["links"] * highest[at])
+    names = [documents.type.field(k).name for k in range(documents.type.num_fields)]
+    return pa.Table.from_arrays([*documents.flatten(), pa.array(best), pa.array(total)], [*names, "n_best", "count_sum"])
+
+
+def _slices(documents: DataFrame, pair: TokenizerPair, text: str, keep: Sequence[str]) -> DataFrame:
     """``slice, documents, pairs, runs``: a row for every few megabytes of text."""
     shared = documents.sparkSession.sparkContext.broadcast(pair)
-    counts = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-    rows = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    rows = documents.select(F.struct(*keep).alias("document"), F.col(text).alias("text"))
     kind = rows.schema["document"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,31 +193,31 @@ def _slices(documents: DataFrame, pair: TokenizerPair, text: str) -> DataFrame:
                 done, number = done + len(texts), number + 1
 
     return rows.mapInArrow(
-        align, f"slice long, documents array<struct<document {kind}, {counts}>>, pairs array<long>, runs array<binary>")
+        align, f"slice long, documents array<struct<document {kind}, {COUNTS}>>, pairs array<long>, runs array<binary>")
 
 
-def align_tokens(documents: DataFrame, pair: TokenizerPair, text: str = "text") -> DataFrame:
-    """``document``, the row as it came, and how its tokens fit together.
+def align_tokens(documents: DataFrame, pair: TokenizerPair, text: str = "text", keep: Sequence[str] = ("*",)) -> DataFrame:
+    """``document``, the row as it came or the columns to ``keep`` of it, and how its tokens fit together.
 
     ``n_a`` and ``n_b`` count the tokens of each side, ``n_groups`` the shortest stretches in which tokens of both sides
     start and end together, and ``n_links`` the overlapping pairs of tokens.  ``groups_sha256`` is a digest of the ids by
     group.  ``n_best`` counts the links whose pair is the most frequent one of its B id in all documents, ties included,
     and ``count_sum`` adds up how often the pairs of all links occur there.
     """
-    slices = materialize(_slices(documents, pair, text), "token-runs")
+    slices = materialize(_slices(documents, pair, text, keep), "token-runs", group_rows=HELD)
     side_b = F.shiftright("pair", 32)
     counts = slices.select("runs").mapInArrow(_merge, "pair long, links long").groupBy("pair").agg(
         F.sum("links").alias("count"))
     counts = materialize(counts, "pair-counts")
     highest = counts.groupBy(side_b.alias("b")).agg(F.max("count").alias("highest"))
     rated = counts.join(highest, side_b == F.col("b")).select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    returned = slices.select("slice", F.explode("pairs").alias("pair")).join(rated, "pair").groupBy("slice").agg(
-        F.collect_list(F.struct("pair", "count", "best")).alias("counts"))
-    sums = F.arrow_udf(_add_up, "array<struct<n_best long, count_sum long>>")(F.size("documents"), "runs", "counts")
-    both = slices.join(returned, "slice", "left").select(F.inline(F.arrays_zip("documents", sums.alias("sums"))))
-    return both.select("documents.*", "sums.*")
+    returned = slices.select(F.col("slice").alias("of"), F.explode("pairs").alias("pair")).join(rated, "pair")
+    # Slices meet their counts one at a time, however many a task has.
+    kind = slices.select(F.col("documents.document").getItem(0).alias("document")).schema["document"].dataType.simpleString()
+    return slices.select("slice", "documents", "runs").groupBy("slice").cogroup(returned.groupBy("of")).applyInArrow(
+        _add_up, f"document {kind}, {COUNTS}, n_best long, count_sum long")
 
 
 def alignment_report(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
     """The alignment of every document by its id."""
-    return align_tokens(documents.select("doc_id", "text"), pair).select("document.doc_id", "*").drop("document")
+    return align_tokens(documents, pair, keep=["doc_id"]).select("document.doc_id", "*").drop("document")

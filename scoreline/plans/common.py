@@ -13,16 +13,20 @@ from scoreline.sources import tables
 from scoreline.sources.layers import replace_table
 
 
-def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), group_rows: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder below the checkpoint root and read it back.
 
     Cuts lineage once a result feeds several branches, so the work above it
     runs once, survives executor loss, and later scans prune columns.
+    ``group_rows`` limits how many rows a task holds while it writes or reads,
+    for rows of megabytes.
     """
     path = fresh_path(df.sparkSession, name)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -80,3 +80,15 @@ def test_runs_of_many_slices_merge_to_one_count(pair):
 
 def test_empty_table(spark, pair):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), pair).collect() == []
+
+
+def test_a_task_writes_and_reads_few_large_rows_at_once(spark):
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+
+    from scoreline.plans.common import materialize
+
+    table = materialize(spark.range(0, 50, 1, 1), "large-rows", group_rows=8)
+    found = [pq.ParquetFile(urlparse(path).path).metadata for path in table.inputFiles()]
+    assert [file.row_group(k).num_rows for file in found for k in range(file.num_row_groups)] == [8] * 6 + [2]
