@@ -21,6 +21,9 @@ from scoreline.sources import feed as feed_source
 #: Quotes inside quoted fields are doubled.
 _FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+#: Rows of a written file at most, some 50 MB.
+FILE_ROWS = 200_000
+
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files at ``path``, those with equal headers together."""
@@ -76,8 +79,12 @@ def malformed_values(table: DataFrame, malformed: str) -> DataFrame:
 
 
 def write_matches_csv(matches: DataFrame, path: str) -> None:
-    """Write a match table as CSV with a header, times as ``yyyy-MM-ddTHH:mmZ`` and spaces kept."""
+    """Write a match table as CSV with a header, times as ``yyyy-MM-ddTHH:mmZ`` and spaces kept.
+
+    No file gets more than ``FILE_ROWS``, as one with line breaks in its fields is read by a single task.
+    """
     flags = {c: F.initcap(F.col(c).cast("string")) for c, kind in matches.dtypes if kind == "boolean"}
     out = matches.withColumns({layout.DATE: F.date_format(layout.DATE, "yyyy-MM-dd'T'HH:mm'Z'"), **flags})
-    (out.write.mode("overwrite").options(**_FORMAT, emptyValue="", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    (out.write.mode("overwrite").options(**_FORMAT, emptyValue="", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                            maxRecordsPerFile=FILE_ROWS)
      .csv(path))

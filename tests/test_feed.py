@@ -218,3 +218,13 @@ def test_a_rerun_replaces_the_form_table(spark, sf0001):
     assert first.count() == second.count() == 2 * current(spark, sf0001).count()
     stored = read_version(spark, f"{checkpoint_root(spark)}/tables/team-form")
     assert stored.count() == second.count() and stored.select(*second.columns).exceptAll(second).count() == 0
+
+
+def test_written_csv_files_are_of_limited_size(spark, tmp_path, monkeypatch):
+    from scoreline.sources import csv
+
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    rows = spark.range(0, 25, 1, 1).selectExpr("cast(id as string) unique_id", "timestamp '2024-01-01' match_date")
+    csv.write_matches_csv(rows, f"{tmp_path}/matches")
+    written = [len(file.read_text().splitlines()) - 1 for file in (tmp_path / "matches").glob("*.csv")]
+    assert sorted(written) == [5, 10, 10]
