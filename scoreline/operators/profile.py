@@ -148,7 +148,7 @@ def dense_position(rows: DataFrame, order: list, name: str = "position") -> Data
     are written, so both uses see the same ids.
     """
     path = fresh_path(rows.sparkSession, "numbered")
-    rows.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    rows.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     ided = rows.sparkSession.read.parquet(path)
     pid = F.shiftright(F.col("_mid"), 33)
     within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

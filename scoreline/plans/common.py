@@ -27,7 +27,7 @@ def materialize(df: DataFrame, name: str, partition_by: tuple[str, ...] = (), gr
         writer = writer.partitionBy(*partition_by)
     if group_rows:
         writer = writer.option("parquet.block.row.count.limit", group_rows)
-    writer.parquet(path)
+    writer.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 

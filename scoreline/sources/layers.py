@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 def write_layer(rows: DataFrame, path: str, layer: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as a layer; 0 is the starting table."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/layer={layer}")
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/layer={layer}", compression="zstd")
 
 
 def read_layers(spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Column] = (),

@@ -79,3 +79,14 @@ def test_plan_has_no_python_and_partitions_by_team(spark, sf001, capsys):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "hashpartitioning(id" in plan
     assert plan.count("Scan ") <= 4 and "CartesianProduct" not in plan
+
+
+def test_tables_between_steps_are_written_compactly(spark):
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+
+    from scoreline.plans.common import materialize
+
+    path, *_ = materialize(spark.range(0, 10, 1, 1), "compact").inputFiles()
+    assert pq.ParquetFile(urlparse(path).path).metadata.row_group(0).column(0).compression == "ZSTD"
