@@ -6,26 +6,30 @@ previous value (``Lag``) and the mean of exactly the previous ``n`` values
 (``TrailingMean``), which is missing unless all ``n`` rows exist with values.
 Rows without a team id have no history.
 
-Scale: one side may play in a large share of all matches, and a window over
-its whole history would be a single task.  So all rows are numbered in the
-order of team and kick-off, and cut into chunks of equal length by that
-number.  The last rows of a chunk, as many as the longest feature looks back,
-are copied into the next one, and each window covers one team in one chunk.
-Every feature is what a single pass over the history would give.
+Scale: most teams have few matches, so one shuffle by team is enough for their
+windows.  But one side may play in a large share of all matches, and a window
+over its whole history would be a single task.  The rows of such teams are
+numbered in the order of team and kick-off, and cut into chunks of equal length
+by that number.  The last rows of a chunk, as many as the longest feature looks
+back, are copied into the next one, and each window covers one team in one
+chunk.  Every feature is what a single pass over the history would give.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scoreline import layout
 from scoreline.operators.profile import dense_position
+from scoreline.plans.common import materialize
 
-#: Rows of all teams together in a chunk, so the most that one window covers.
+#: The most rows that one window covers: those of a team, or of all teams together in a chunk.
 CHUNK_ROWS = 100_000
 
 
@@ -112,18 +116,32 @@ def add_history(
     slot, ``["side", "id"]`` for its matches in the same slot.  Rows whose
     group has a null get null features.
     """
+    present = reduce(and_, (F.col(g).isNotNull() for g in group))
+    order = history_order(date, key, tie)
+    with_features = lambda placed, w: placed.withColumns({f.name: F.when(present, f.expr(w)) for f in features})
+    names = [*rows.columns, *(f.name for f in features)]
+    long = rows.where(present).groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
+    long = materialize(long.select(*group), "long-histories")
+    # Rows without a group have no history, so they needn't meet in one task.
+    alone = F.when(~present, F.xxhash64(key, *tie)).alias("_alone")
+    short = lambda own: with_features(own.withColumn("_alone", alone), Window.partitionBy(*group, "_alone").orderBy(*order))
+    if long.isEmpty():
+        return short(rows).select(*names)
+    found = F.broadcast(long.withColumn("_long", F.lit(True)))
+    marked = rows.join(found, [*group], "left")
+    parts = short(marked.where("_long is null")), _in_chunks(marked.where("_long"), group, order, features, with_features, chunk_rows)
+    return parts[0].select(*names).unionByName(parts[1].select(*names))
+
+
+def _in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[Column], features: Sequence[Feature],
+               with_features: Callable[[DataFrame, WindowSpec], DataFrame], chunk_rows: int) -> DataFrame:
+    """The rows ``with_features``, from windows that cover a chunk at most."""
     depth = max(f.depth for f in features)
-    order = [*(F.col(g).asc() for g in group), *history_order(date, key, tie)]
-    numbered = dense_position(rows, order, "_position")
+    placed = dense_position(rows, [*(F.col(g).asc() for g in group), *order], "_position")
     chunk_of = lambda position: F.floor((position - 1) / chunk_rows)
     own, last = chunk_of(F.col("_position")), chunk_of(F.col("_position") + depth)
-    placed = numbered.withColumn("_chunk", F.explode(F.sequence(own, last)))
-    w = Window.partitionBy(*group, "_chunk").orderBy("_position")
-    present = F.lit(True)
-    for g in group:
-        present = present & F.col(g).isNotNull()
-    computed = placed.withColumns({f.name: F.when(present, f.expr(w)) for f in features})
-    return computed.filter(F.col("_chunk") == own).select(*rows.columns, *(f.name for f in features))
+    placed = placed.withColumn("_chunk", F.explode(F.sequence(own, last)))
+    return with_features(placed, Window.partitionBy(*group, "_chunk").orderBy("_position")).where(F.col("_chunk") == own)
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[Column], chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from scoreline.operators import history
 from scoreline.operators.history import Lag, TrailingMean
-from scoreline.plans.common import current, team_rows
+from scoreline.plans.common import current, materialize, team_rows
 
 SCHEMA = T.StructType([
     T.StructField("unique_id", T.StringType()),
@@ -64,6 +64,12 @@ def test_chunks_equal_one_window_per_team(spark, sf0001, group):
         assert plain.exceptAll(chunked).count() == 0
 
 
+def test_short_histories_are_neither_numbered_nor_written(spark):
+    source = materialize(rows(spark), "few-matches")
+    out = history.add_history(source, ["id"], [Lag("score", "prev")])
+    assert set(out.inputFiles()) == set(source.inputFiles())
+
+
 def test_history_does_not_depend_on_partitioning(spark, sf001):
     team = team_rows(current(spark, sf001))
     feats = [TrailingMean("score", 5, "r5")]
@@ -86,7 +92,5 @@ def test_tables_between_steps_are_written_compactly(spark):
 
     import pyarrow.parquet as pq
 
-    from scoreline.plans.common import materialize
-
     path, *_ = materialize(spark.range(0, 10, 1, 1), "compact").inputFiles()
     assert pq.ParquetFile(urlparse(path).path).metadata.row_group(0).column(0).compression == "ZSTD"
