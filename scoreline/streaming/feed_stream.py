@@ -104,10 +104,11 @@ def _form_from_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_tables(matches: DataFrame, paths: StreamPaths) -> None:
-    """Write the tables that the stream starts from."""
+    """Write the tables that the stream starts from; team form is made from the written matches."""
     write_layer(written_matches(matches), paths.matches, 0)
     if paths.team_form:
-        write_layer(team_form_of(matches), paths.team_form, 0)
+        written = matches.sparkSession.read.parquet(f"{paths.matches}/layer=0")
+        write_layer(team_form_of(written), paths.team_form, 0)
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
