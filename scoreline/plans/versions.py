@@ -8,7 +8,7 @@ the rows with ``valid_from <= moment`` and ``valid_to`` later or missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline import layout
@@ -23,9 +23,19 @@ FIELDS = tuple(f for f in layout.FEED_FIELDS if f != layout.KEY)
 
 
 def scrapes(held: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All scrapes of all matches; of those of one match at one time, the one that a merge would keep."""
-    both = written_matches(held).unionByName(accepted.select(*MERGE_COLUMNS))
-    return clean.latest_version(both, [layout.KEY, layout.SCRAPED_AT], merge_order()).select(*layout.MATCH_COLUMNS)
+    """All scrapes of all matches."""
+    return written_matches(held).unionByName(accepted.select(*MERGE_COLUMNS))
+
+
+def _one_at_a_time(rows: DataFrame) -> DataFrame:
+    """Of the scrapes of one match at one time, the one that a merge would keep."""
+    return clean.latest_version(rows, [layout.KEY, layout.SCRAPED_AT], merge_order()).select(*layout.MATCH_COLUMNS)
+
+
+def _changed() -> Column:
+    """Names of the fields in which ``_now`` differs from ``_before``; none for a match's first scrape."""
+    return F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(
+        changed_columns("_before", "_now", FIELDS))
 
 
 def version_starts(placed: DataFrame, chunk_rows: int = history.CHUNK_ROWS) -> DataFrame:
@@ -37,10 +47,8 @@ def version_starts(placed: DataFrame, chunk_rows: int = history.CHUNK_ROWS) -> D
     shown = placed.withColumn("_part", F.explode(F.sequence("_chunk", F.floor(F.col("_position") / chunk_rows))))
     here = Window.partitionBy(layout.KEY, "_part").orderBy("_position")
     compared = shown.withColumn("_now", F.struct(*FIELDS)).withColumn("_before", F.lag("_now").over(here))
-    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(
-        changed_columns("_before", "_now", FIELDS))
     return (
-        compared.where("_part = _chunk").withColumn("changed_columns", changed)
+        compared.where("_part = _chunk").withColumn("changed_columns", _changed())
         .where("_before is null or size(changed_columns) > 0")
         .select(layout.KEY, F.col("_position").alias("_scrape"), F.col(layout.SCRAPED_AT).alias("valid_from"),
                 "changed_columns", *FIELDS)
@@ -50,6 +58,35 @@ def version_starts(placed: DataFrame, chunk_rows: int = history.CHUNK_ROWS) -> D
 def version_history(rows: DataFrame, chunk_rows: int = history.CHUNK_ROWS) -> DataFrame:
     """The versions in ``scrapes``: number, time of validity, number of scrapes, what changed, and the match's fields.
 
+    One shuffle by match serves all steps.  Only matches with more than
+    ``chunk_rows`` scrapes are numbered and spread over several tasks.
+    """
+    rows = rows.where(F.col(layout.KEY).isNotNull())
+    long = history.long_histories(rows, [layout.KEY], chunk_rows)
+    if long.isEmpty():
+        return _versions_in_match(rows)
+    marked = rows.join(F.broadcast(long.withColumn("_long", F.lit(True))), layout.KEY, "left")
+    short, rest = (marked.where(own).drop("_long") for own in ("_long is null", "_long"))
+    return _versions_in_match(short).unionByName(_versions_in_chunks(_one_at_a_time(rest), chunk_rows))
+
+
+def _versions_in_match(rows: DataFrame) -> DataFrame:
+    """Versions from windows over whole matches."""
+    match = Window.partitionBy(layout.KEY)
+    by_time = match.orderBy(layout.SCRAPED_AT)
+    placed = _one_at_a_time(rows.repartition(layout.KEY)).withColumn("_now", F.struct(*FIELDS)).withColumns({
+        "_scrape": F.row_number().over(by_time).cast("long"), "_before": F.lag("_now").over(by_time),
+        "_end": F.count(F.lit(1)).over(match) + 1})
+    starts = placed.withColumn("changed_columns", _changed()).where("_before is null or size(changed_columns) > 0")
+    return starts.select(
+        layout.KEY, F.row_number().over(by_time).alias("version"), F.col(layout.SCRAPED_AT).alias("valid_from"),
+        F.lead(layout.SCRAPED_AT).over(by_time).alias("valid_to"),
+        (F.coalesce(F.lead("_scrape").over(by_time), "_end") - F.col("_scrape")).alias("scrapes"), "changed_columns", *FIELDS)
+
+
+def _versions_in_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """The same from windows over ``chunk_rows`` scrapes.
+
     Each match begins with a version, so a version's scrapes end where the next
     version of any match begins.
     """
